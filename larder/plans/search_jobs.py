@@ -109,3 +109,21 @@ def normalize_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingredient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents use each normalised ingredient."""
     return ix.ingredient_counts(read_table(spark, data_dir, "recipe_docs"))
+
+
+def match_pantry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (request, document) pair sharing a grocery item: matched count and missing items."""
+    from larder.operators import pantry
+    return pantry.match_pantry(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
+
+
+def cookable_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose every ingredient is on the request's grocery list."""
+    from larder.operators import pantry
+    return pantry.cookable_recipes(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
+
+
+def pantry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request the document that uses most of its groceries, with a recipe card."""
+    from larder.operators import pantry
+    return pantry.pantry_best_match(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))

@@ -156,3 +156,33 @@ NORMALIZE_INGREDIENTS_SQL = "SELECT doc_key, norm_items(ingredients) AS items FR
 INGREDIENT_COUNTS_SQL = """
 SELECT ingredient, count(*)::BIGINT AS n_docs
 FROM (SELECT unnest(norm_items(ingredients)) AS ingredient FROM recipe_docs) GROUP BY ingredient"""
+
+_PAIRS = """
+WITH h AS (SELECT request_id, norm_items(groceries) AS have FROM search_requests),
+n AS (SELECT doc_key, id, title, ingredients, instructions, norm_items(ingredients) AS need FROM recipe_docs),
+pairs AS (
+    SELECT h.request_id, n.doc_key, n.id, n.title, n.ingredients, n.instructions,
+           len(list_filter(n.need, lambda x: list_contains(h.have, x)))::INTEGER AS n_matched,
+           list_sort(list_filter(n.need, lambda x: NOT list_contains(h.have, x))) AS missing
+    FROM h JOIN n ON len(list_filter(n.need, lambda x: list_contains(h.have, x))) > 0
+)"""
+
+MATCH_PANTRY_SQL = _PAIRS + """
+SELECT request_id, doc_key, id, n_matched, missing, len(missing)::INTEGER AS n_missing FROM pairs"""
+
+COOKABLE_RECIPES_SQL = _PAIRS + """
+SELECT request_id, doc_key, id, n_matched FROM pairs WHERE len(missing) = 0"""
+
+PANTRY_BEST_MATCH_SQL = _PAIRS + """,
+best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY n_matched DESC, len(missing), doc_key) AS r
+                   FROM pairs) WHERE r = 1
+)
+SELECT q.request_id, b.doc_key, b.id, b.n_matched, b.missing,
+       CASE WHEN b.doc_key IS NULL THEN NULL ELSE
+           coalesce(b.title, 'None') || chr(10) || 'Ingredients: ' || py_list(b.ingredients) || chr(10)
+           || 'Instructions: ' || coalesce(b.instructions, 'None')
+           || CASE WHEN len(b.missing) > 0 THEN chr(10) || 'Missing ingredients: ' || array_to_string(b.missing, ', ')
+                   ELSE '' END
+       END AS card
+FROM search_requests q LEFT JOIN best b USING (request_id)"""
