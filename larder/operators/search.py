@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.functions.text import analyze_text, format_card, format_reply, normalize_items
 from larder.operators import index as ix
-from larder.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALTS, fanout_join, join_bounded
+from larder.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALTS, fanout_join, has_at_most
 
 # BM25 parameters.
 K1 = 1.2
@@ -39,8 +39,13 @@ class SearchIndex:
 
     @classmethod
     def from_documents(cls, docs: DataFrame) -> "SearchIndex":
-        """Analyse documents into an index (for an index that is not stored)."""
-        tokens = ix.tokenize_docs(docs)
+        """Analyse documents into an index (for an index that is not stored).
+
+        Tokens are hash-partitioned by doc_key once; postings and field statistics are
+        both derived from that one exchange, which the planner reuses, so every text is
+        analysed once per query.
+        """
+        tokens = ix.tokenize_docs(docs).repartition(fanout_partitions(docs.sparkSession), "doc_key")
         return cls(docs, ix.build_postings(docs, tokens), ix.field_stats(tokens))
 
     @classmethod
@@ -77,18 +82,33 @@ def term_weights(index: SearchIndex, terms: DataFrame,
 
     ``terms`` holds distinct (field, term) pairs. Document frequencies are counted over
     the whole index before anything is narrowed to requests; N and avgdl come from the
-    per-field statistics (three rows, broadcast).
+    per-field statistics (three rows, broadcast). The term statistics have at most one
+    row per query term, so the size check of ``terms`` bounds them too.
+
+    The postings that match a query term are hash-partitioned by doc_key, so all the
+    weights of one document are in one task: the sum per (request, document) that
+    follows needs no further shuffle, and a hot term is spread over all tasks by its
+    documents.
     """
-    matched = join_bounded(index.postings.select("doc_key", "field", "term", "tf", "dl"), terms,
-                           ["field", "term"], max_rows=max_broadcast_rows)
+    postings = index.postings.select("doc_key", "field", "term", "tf", "dl")
+    small = has_at_most(terms, max_broadcast_rows)
+    # A fixed partition count: the matched postings are few bytes but fan out into many
+    # contributions, so they must not be coalesced into a few tasks.
+    n = fanout_partitions(postings.sparkSession)
+    matched = postings.join(F.broadcast(terms) if small else terms, ["field", "term"]).repartition(n, "doc_key")
     dfs = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = dfs.join(F.broadcast(index.stats), "field")
-    weighted = join_bounded(matched, stats, ["field", "term"], max_rows=max_broadcast_rows)
+    weighted = matched.join(F.broadcast(stats) if small else stats, ["field", "term"])
     return weighted.select("doc_key", "field", "term",
                            _bm25_micros(F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"),
                                         F.col("avgdl")).alias("w"))
 
 
+def fanout_partitions(spark) -> int:
+    """Tasks for the per-document fan-out: the larger of shuffle partitions and total cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: int, salts: int) -> DataFrame:
     terms = qterms.select("field", "term").distinct()
     weights = term_weights(index, terms, max_broadcast_rows)
@@ -134,16 +154,17 @@ def search_top_k(index: SearchIndex, requests: DataFrame, k: int = 10, **kw) ->
     return top_k(score_requests(index, requests, **kw), k)
 
 
-def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame,
+def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame, k: int = 10,
                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Hits with their stored documents; a request without hits gets one row of nulls.
 
-    Hits are at most k per request: they are joined to the documents first (broadcast
-    when their checked size allows, the documents streamed), then every request is kept
-    with a left join.
+    Hits are at most k per request, so a size check of the requests bounds them: within
+    the bound they are broadcast and the documents streamed past them, beyond it both
+    sides are shuffled on doc_key. Every request is then kept with a left join.
     """
     doc_cols = ["id", "title", "ingredients", "instructions"]
-    with_docs = join_bounded(docs.select("doc_key", *doc_cols), hits, "doc_key", max_rows=max_broadcast_rows)
+    bounded = has_at_most(requests, max(1, max_broadcast_rows // max(k, 1)))
+    with_docs = docs.select("doc_key", *doc_cols).join(F.broadcast(hits) if bounded else hits, "doc_key")
     return (requests.select("request_id").join(with_docs, "request_id", "left")
             .select("request_id", "rank", "doc_key", "score_micros", *doc_cols))
 
@@ -163,7 +184,7 @@ def zero_result_requests(scored: DataFrame, requests: DataFrame) -> DataFrame:
 def best_match(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
     """request_id, doc_key, id, title, ingredients, instructions, score_micros of rank 1, or nulls."""
     hits = search_top_k(index, requests, k=1, **kw)
-    return attach_documents(requests, hits, index.docs).drop("rank")
+    return attach_documents(requests, hits, index.docs, k=1).drop("rank")
 
 
 def answer_requests(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
