@@ -114,14 +114,14 @@ def unnest_response(responses: DataFrame, key: str = "recipes") -> DataFrame:
     """
     envelope = T.StructType([T.StructField(key, T.ArrayType(T.StringType()))])
     arr = F.from_json("body", envelope)[key]
-    exploded = responses.select("run_id", "body").dropDuplicates().select(
+    exploded = responses.select("run_id", "body").dropDuplicates(["run_id"]).select(
         "run_id", F.posexplode(arr).alias("pos", "payload"))
     return exploded.select("run_id", F.col("pos").cast("int").alias("pos"), "payload")
 
 
 def live_messages(calls: DataFrame, responses: DataFrame, key: str = "recipes") -> DataFrame:
     """run_id, pos, value for calls that got a 2xx response with a non-empty recipe array."""
-    ok = responses.where(F.col("status").between(200, 299)).select("run_id", "status", "body").dropDuplicates()
+    ok = responses.where(F.col("status").between(200, 299)).select("run_id", "status", "body").dropDuplicates(["run_id"])
     items = unnest_response(ok, key).withColumnRenamed("payload", "value")
     return items.join(calls.select("run_id"), "run_id", "left_semi")
 
