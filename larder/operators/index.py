@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from larder.functions.text import analyze_list, analyze_text, normalize_items
-from larder.schemas import RECIPE_FIELDS
+from larder.schemas import RECIPE_FIELDS, TEXT_FIELDS
 
 
-def tokenize_docs(docs: DataFrame) -> DataFrame:
-    """doc_key, field, tokens: one row per document and non-null text field."""
-    fields = F.array(
-        F.struct(F.lit("title").alias("field"), analyze_text("title").alias("tokens")),
-        F.struct(F.lit("ingredients").alias("field"), analyze_list("ingredients").alias("tokens")),
-        F.struct(F.lit("instructions").alias("field"), analyze_text("instructions").alias("tokens")),
-    )
+LIST_FIELDS = {"ingredients"}
+
+
+def tokenize_docs(docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+    """doc_key, field, tokens: one row per document and non-null text field among ``fields``."""
+    fields = F.array(*[
+        F.struct(F.lit(f).alias("field"),
+                 (analyze_list(f) if f in LIST_FIELDS else analyze_text(f)).alias("tokens"))
+        for f in fields])
     extra = ["batch_id"] if "batch_id" in docs.columns else []
     return (docs.select("doc_key", *extra, F.explode(fields).alias("f"))
             .select("doc_key", "f.field", "f.tokens", *extra)

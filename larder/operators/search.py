@@ -22,12 +22,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.functions.text import analyze_text, format_card, format_reply, normalize_items
 from larder.operators import index as ix
+from larder.operators.layout import target_partitions
 from larder.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALTS, fanout_join, has_at_most
 
 # BM25 parameters.
 K1 = 1.2
 B = 0.75
 
+# Fields the match clauses search: the meal type matches titles, groceries match
+# ingredient lists. Instructions are stored and shown, never searched.
+SEARCHED_FIELDS = ("title", "ingredients")
+
 
 @dataclass
 class SearchIndex:
@@ -38,20 +43,27 @@ class SearchIndex:
     stats: DataFrame
 
     @classmethod
-    def from_documents(cls, docs: DataFrame) -> "SearchIndex":
-        """Analyse documents into an index (for an index that is not stored).
+    def from_documents(cls, docs: DataFrame, fields=SEARCHED_FIELDS) -> "SearchIndex":
+        """Analyse the searched fields of documents into an index (one that is not stored).
 
         Tokens are hash-partitioned by doc_key once; postings and field statistics are
         both derived from that one exchange, which the planner reuses, so every text is
         analysed once per query.
         """
-        tokens = ix.tokenize_docs(docs).repartition(fanout_partitions(docs.sparkSession), "doc_key")
+        keep = ["doc_key", *(["batch_id"] if "batch_id" in docs.columns else []), *fields]
+        spread_docs = docs.select(*keep).repartition(target_partitions(docs.sparkSession), "doc_key")
+        tokens = ix.tokenize_docs(spread_docs, fields)
         return cls(docs, ix.build_postings(docs, tokens), ix.field_stats(tokens))
 
     @classmethod
-    def from_tables(cls, docs: DataFrame, postings: DataFrame) -> "SearchIndex":
-        """An index from its stored documents and postings tables."""
-        return cls(docs, postings, ix.field_stats_from_postings(postings))
+    def from_tables(cls, docs: DataFrame, postings: DataFrame, fields=SEARCHED_FIELDS) -> "SearchIndex":
+        """An index from its stored documents and postings tables (searched fields only).
+
+        The field filter reaches the Parquet scan; postings are stored sorted by field
+        and term, so row groups of other fields are skipped.
+        """
+        searched = postings.where(F.col("field").isin(*fields))
+        return cls(docs, searched, ix.field_stats_from_postings(searched))
 
 
 def query_clauses(requests: DataFrame) -> DataFrame:
@@ -94,7 +106,7 @@ def term_weights(index: SearchIndex, terms: DataFrame,
     small = has_at_most(terms, max_broadcast_rows)
     # A fixed partition count: the matched postings are few bytes but fan out into many
     # contributions, so they must not be coalesced into a few tasks.
-    n = fanout_partitions(postings.sparkSession)
+    n = target_partitions(postings.sparkSession)
     matched = postings.join(F.broadcast(terms) if small else terms, ["field", "term"]).repartition(n, "doc_key")
     dfs = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = dfs.join(F.broadcast(index.stats), "field")
@@ -104,11 +116,6 @@ def term_weights(index: SearchIndex, terms: DataFrame,
                                         F.col("avgdl")).alias("w"))
 
 
-def fanout_partitions(spark) -> int:
-    """Tasks for the per-document fan-out: the larger of shuffle partitions and total cores."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: int, salts: int) -> DataFrame:
     terms = qterms.select("field", "term").distinct()
     weights = term_weights(index, terms, max_broadcast_rows)
@@ -149,9 +156,25 @@ def top_k(scored: DataFrame, k: int = 10) -> DataFrame:
             .select("request_id", F.col("rank").cast("int").alias("rank"), "doc_key", "score_micros"))
 
 
-def search_top_k(index: SearchIndex, requests: DataFrame, k: int = 10, **kw) -> DataFrame:
-    """The k best-scoring documents for each request."""
-    return top_k(score_requests(index, requests, **kw), k)
+def search_top_k(index: SearchIndex, requests: DataFrame, k: int = 10,
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """The k best-scoring documents for each request.
+
+    When the query terms fit the broadcast bound, each document partition keeps only
+    its k best documents per request (``larder.operators.topk``) and the candidates are
+    ranked globally; otherwise every (request, document) score is computed and ranked.
+    """
+    qterms = (clause_terms(requests).groupBy("request_id", "field", "term")
+              .agg(F.sum("qtf").alias("qtf")))
+    if not has_at_most(qterms, max_broadcast_rows):
+        return top_k(score_requests(index, requests, max_broadcast_rows, salts), k)
+    from larder.operators.topk import QueryMatrix, topk_partitions
+    spark = requests.sparkSession
+    qm = QueryMatrix(qterms.toPandas())
+    terms = qterms.select("field", "term").distinct()
+    weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
+    candidates = topk_partitions(weights, spark.sparkContext.broadcast(qm), k)
+    return top_k(candidates, k)
 
 
 def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame, k: int = 10,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import index as ix
 from larder.operators import search as sx
+from larder.schemas import TEXT_FIELDS
 from larder.session import read_table
 
 
@@ -33,7 +34,7 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency per field and term, with each field's document count and mean length."""
-    index = _index(spark, data_dir)
+    index = sx.SearchIndex.from_documents(read_table(spark, data_dir, "recipe_docs"), fields=TEXT_FIELDS)
     return ix.corpus_stats(index.postings, index.stats)
 
 

@@ -43,9 +43,19 @@ def test_batch_ingest_replay_changes_nothing(spark, sf0001, tmp_path):
     second = (rows_of_spark(index.docs(spark), DOC_COLS), sorted(rows_of_spark(index.postings(spark))),
               sorted(rows_of_spark(read_lake(spark, lake))))
     assert n1 == n2 == len(first[0]) and first[1] and first == second
-    # Postings of the stored index score like postings built on the fly.
-    stored = index.load(spark)
-    assert stored.postings.count() == len(first[1])
+
+
+def test_index_built_in_batches_ranks_like_one_built_at_once(spark, sf0001, tmp_path):
+    from larder.operators import search as sx
+    index = IndexStore(str(tmp_path / "index"))
+    topic = scan_topic(spark, FileTopic(sf0001, "recipe_topic.parquet"))
+    ingest_jobs.ingest_batch(topic.where("offset % 2 = 0"), "even", str(tmp_path / "lake"), index)
+    ingest_jobs.ingest_batch(topic.where("offset % 2 = 1"), "odd", str(tmp_path / "lake"), index)
+    reqs = read_table(spark, sf0001, "search_requests")
+    cols = ["request_id", "rank", "doc_key", "score_micros"]
+    stored = rows_of_spark(sx.search_top_k(index.load(spark), reqs), cols)
+    at_once = sx.SearchIndex.from_documents(ig.to_documents(ig.valid_records(topic), "all"))
+    assert stored and sorted(stored) == sorted(rows_of_spark(sx.search_top_k(at_once, reqs), cols))
 
 
 def test_empty_batch_writes_nothing(spark, tmp_path):
