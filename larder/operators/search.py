@@ -123,23 +123,43 @@ def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: in
                        max_rows=max_broadcast_rows, salts=salts)
 
 
+def _kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int):
+    from larder.operators.topk import QueryMatrix, topk_partitions
+    spark = qterms.sparkSession
+    qm = QueryMatrix(qterms.toPandas(), by_clause=by_clause)
+    terms = qterms.select("field", "term").distinct()
+    weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
+    return topk_partitions(weights, spark.sparkContext.broadcast(qm), k)
+
+
 def match_field(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
+                salts: int = DEFAULT_SALTS, vectorized: bool = True) -> DataFrame:
     """request_id, clause_no, doc_key, score_micros: each clause's matches and its part of the score."""
-    contrib = _contributions(index, clause_terms(requests), max_broadcast_rows, salts)
+    qterms = clause_terms(requests)
+    if vectorized and has_at_most(qterms, max_broadcast_rows):
+        return _kernel_scores(index, qterms, None, True, max_broadcast_rows)
+    contrib = _contributions(index, qterms, max_broadcast_rows, salts)
     return (contrib.groupBy("request_id", "clause_no", "doc_key")
             .agg(F.sum(F.col("qtf") * F.col("w")).alias("score_micros")))
 
 
+def request_terms(requests: DataFrame) -> DataFrame:
+    """request_id, field, term, qtf: query terms summed over the clauses of a request."""
+    return clause_terms(requests).groupBy("request_id", "field", "term").agg(F.sum("qtf").alias("qtf"))
+
+
 def score_requests(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                   salts: int = DEFAULT_SALTS) -> DataFrame:
+                   salts: int = DEFAULT_SALTS, vectorized: bool = True) -> DataFrame:
     """request_id, doc_key, score_micros for every request and document with a matching clause.
 
     Query terms are first summed over the clauses of a request (same field, same term),
-    which keeps the join input as small as the request's vocabulary.
+    which keeps the join input as small as the request's vocabulary. Within the
+    broadcast bound the sums are computed per document partition in vectorised form;
+    beyond it, contributions are joined (salted) and summed by the planner.
     """
-    qterms = (clause_terms(requests).groupBy("request_id", "field", "term")
-              .agg(F.sum("qtf").alias("qtf")))
+    qterms = request_terms(requests)
+    if vectorized and has_at_most(qterms, max_broadcast_rows):
+        return _kernel_scores(index, qterms, None, False, max_broadcast_rows)
     contrib = _contributions(index, qterms, max_broadcast_rows, salts)
     return (contrib.groupBy("request_id", "doc_key")
             .agg(F.sum(F.col("qtf") * F.col("w")).alias("score_micros")))
@@ -164,17 +184,10 @@ def search_top_k(index: SearchIndex, requests: DataFrame, k: int = 10,
     its k best documents per request (``larder.operators.topk``) and the candidates are
     ranked globally; otherwise every (request, document) score is computed and ranked.
     """
-    qterms = (clause_terms(requests).groupBy("request_id", "field", "term")
-              .agg(F.sum("qtf").alias("qtf")))
+    qterms = request_terms(requests)
     if not has_at_most(qterms, max_broadcast_rows):
         return top_k(score_requests(index, requests, max_broadcast_rows, salts), k)
-    from larder.operators.topk import QueryMatrix, topk_partitions
-    spark = requests.sparkSession
-    qm = QueryMatrix(qterms.toPandas())
-    terms = qterms.select("field", "term").distinct()
-    weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
-    candidates = topk_partitions(weights, spark.sparkContext.broadcast(qm), k)
-    return top_k(candidates, k)
+    return top_k(_kernel_scores(index, qterms, k, False, max_broadcast_rows), k)
 
 
 def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame, k: int = 10,

@@ -26,17 +26,29 @@ from pyspark.sql import DataFrame
 
 CHUNK_CONTRIBUTIONS = 4_000_000
 CANDIDATE_SCHEMA = "request_id long, doc_key string, score_micros long"
+PAIR_SCHEMA = CANDIDATE_SCHEMA
+CLAUSE_SCHEMA = "request_id long, clause_no int, doc_key string, score_micros long"
 
 
 class QueryMatrix:
-    """Query terms as compressed arrays: for each term id, its requests and counts."""
+    """Query terms as compressed arrays: for each term id, its queries and counts.
 
-    def __init__(self, qterms: pd.DataFrame):
+    A query is a request, or a (request, clause) pair when ``by_clause`` is set.
+    """
+
+    def __init__(self, qterms: pd.DataFrame, by_clause: bool = False):
         keys = qterms["field"] + "\x00" + qterms["term"]
         codes, uniques = pd.factorize(keys)
         self.term_ids = pd.Series(np.arange(len(uniques)), index=uniques)
-        self.request_ids = np.unique(qterms["request_id"].to_numpy(np.int64))
-        req = np.searchsorted(self.request_ids, qterms["request_id"].to_numpy(np.int64))
+        self.by_clause = by_clause
+        cols = ["request_id", "clause_no"] if by_clause else ["request_id"]
+        queries = qterms[cols].drop_duplicates().sort_values(cols).reset_index(drop=True)
+        self.request_ids = queries["request_id"].to_numpy(np.int64)
+        self.clause_nos = queries["clause_no"].to_numpy(np.int32) if by_clause else None
+        pos = pd.Series(np.arange(len(queries)), index=pd.MultiIndex.from_frame(queries) if by_clause
+                        else queries["request_id"])
+        req = (pos.reindex(pd.MultiIndex.from_frame(qterms[cols])) if by_clause
+               else pos.reindex(qterms["request_id"])).to_numpy(np.int64)
         order = np.argsort(codes, kind="stable")
         self.req = req[order].astype(np.int64)
         self.qtf = qterms["qtf"].to_numpy(np.int64)[order]
@@ -75,9 +87,10 @@ def _chunk_scores(qm: QueryMatrix, ordinal, term, w):
     return uk // span, uk % span + base, sums
 
 
-def topk_partitions(weights: DataFrame, qm_broadcast, k: int) -> DataFrame:
+def topk_partitions(weights: DataFrame, qm_broadcast, k: int | None) -> DataFrame:
     """Candidates: for every partition of ``weights`` (doc_key, field, term, w, hash-partitioned
-    and sorted by doc_key) the k best documents per request."""
+    and sorted by doc_key) the k best documents per query, or every scored pair when k is None."""
+    by_clause = qm_broadcast.value.by_clause
 
     def run(batches):
         qm = qm_broadcast.value
@@ -98,11 +111,16 @@ def topk_partitions(weights: DataFrame, qm_broadcast, k: int) -> DataFrame:
             start = len(doc_keys)
             doc_keys.extend(uniq.tolist())
             r, o, s = _chunk_scores(qm, codes.astype(np.int64) + start, term, part["w"].to_numpy(np.int64))
+            if k is None:
+                out.append(_frame(qm, r, np.array(doc_keys, dtype=object)[o], s))
+                doc_keys.clear()
+                return
             r = np.concatenate([best_r, r])
             s = np.concatenate([best_s, s])
             o = np.concatenate([best_o, o])
             best_r, best_s, best_o = _best_k(r, s, o, k)
 
+        out: list[pd.DataFrame] = []
         size = 0
         for pdf in batches:
             if pdf.empty:
@@ -118,11 +136,22 @@ def topk_partitions(weights: DataFrame, qm_broadcast, k: int) -> DataFrame:
                     flush(pending[cut])
                     pending = pending[~cut].reset_index(drop=True)
                     size = 0
+                    yield from out
+                    out.clear()
         if pending is not None:
             flush(pending)
-        if len(best_r):
-            yield pd.DataFrame({"request_id": qm.request_ids[best_r],
-                                "doc_key": np.array(doc_keys, dtype=object)[best_o],
-                                "score_micros": best_s})
+            yield from out
+        if k is not None and len(best_r):
+            yield _frame(qm, best_r, np.array(doc_keys, dtype=object)[best_o], best_s)
+
+    schema = CLAUSE_SCHEMA if by_clause else CANDIDATE_SCHEMA
+    return weights.select("doc_key", "field", "term", "w").mapInPandas(run, schema)
+
 
-    return weights.select("doc_key", "field", "term", "w").mapInPandas(run, CANDIDATE_SCHEMA)
+def _frame(qm: QueryMatrix, r, doc_keys, scores) -> pd.DataFrame:
+    cols = {"request_id": qm.request_ids[r]}
+    if qm.by_clause:
+        cols["clause_no"] = qm.clause_nos[r]
+    cols["doc_key"] = doc_keys
+    cols["score_micros"] = scores
+    return pd.DataFrame(cols)

@@ -19,7 +19,7 @@ def test_partition_top_k_equals_full_ranking(spark, request, where, k, monkeypat
     index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
     reqs = read_table(spark, data, "search_requests")
     fast = sx.search_top_k(index, reqs, k=k)
-    full = sx.top_k(sx.score_requests(index, reqs), k)
+    full = sx.top_k(sx.score_requests(index, reqs, vectorized=False), k)
     assert_same_rows(rows_of_spark(fast, COLS), rows_of_spark(full, COLS))
 
 
@@ -33,3 +33,17 @@ def test_ties_break_on_doc_key(spark):
                                  "meal_type string, prep_time string, diet string")
     got = sx.search_top_k(sx.SearchIndex.from_documents(docs), reqs, k=4).orderBy("rank").collect()
     assert [r.doc_key for r in got] == [f"00000:{i:012d}" for i in range(4)]
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_vectorised_pairs_equal_joined_pairs(spark, request, where, monkeypatch):
+    data = request.getfixturevalue(where)
+    monkeypatch.setattr(topk, "CHUNK_CONTRIBUTIONS", 5_000)
+    index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
+    reqs = read_table(spark, data, "search_requests")
+    cols = ["request_id", "doc_key", "score_micros"]
+    assert_same_rows(rows_of_spark(sx.score_requests(index, reqs), cols),
+                     rows_of_spark(sx.score_requests(index, reqs, vectorized=False), cols))
+    cols = ["request_id", "clause_no", "doc_key", "score_micros"]
+    assert_same_rows(rows_of_spark(sx.match_field(index, reqs), cols),
+                     rows_of_spark(sx.match_field(index, reqs, vectorized=False), cols))
