@@ -93,12 +93,13 @@ def audit_topic(topic: DataFrame) -> DataFrame:
 def approx_distinct_ids(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
     """approx_ids: HyperLogLog++ estimate of distinct valid ids; n_valid: exact valid positions.
 
-    Copies of a message do not change a distinct count, so the estimate needs no
-    de-duplication and is a single map-side-combined aggregate.
+    The parse keeps only (position, id) of valid messages; one shuffle removes repeated
+    positions, and a single map-side-combined aggregate gives both figures (copies of a
+    message would not change the estimate anyway).
     """
     ids = topic.select(*POSITION, parse_json(decode_value("value"))["id"].alias("id")).where(F.col("id").isNotNull())
-    return ids.agg(F.approx_count_distinct("id", rsd).alias("approx_ids"),
-                   F.count_distinct("partition", "offset").alias("n_valid"))
+    return unique_positions(ids).agg(F.approx_count_distinct("id", rsd).alias("approx_ids"),
+                                     F.count(F.lit(1)).alias("n_valid"))
 
 
 # Upstream API envelopes

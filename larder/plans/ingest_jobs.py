@@ -44,7 +44,7 @@ def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexSt
             errors.append(e)
         try:
             index.ensure(spark)
-            index.write_batch(docs)
+            index.write_batch(docs, n, one_batch=True)
         except Exception as e:
             log.error("batch %s: index write failed: %s", batch_id, e)
             errors.append(e)
