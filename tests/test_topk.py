@@ -47,3 +47,48 @@ def test_vectorised_pairs_equal_joined_pairs(spark, request, where, monkeypatch)
     cols = ["request_id", "clause_no", "doc_key", "score_micros"]
     assert_same_rows(rows_of_spark(sx.match_field(index, reqs), cols),
                      rows_of_spark(sx.match_field(index, reqs, vectorized=False), cols))
+
+
+def _made_up(spark):
+    # Made-up documents and requests with nulls, empty lists and clauses without tokens.
+    docs = spark.createDataFrame([
+        ("00000:000000000001", 1, "Quick breakfast omelette", ["egg", "milk", "olive oil"], "Whisk."),
+        ("00000:000000000002", 2, "Tomato salad", ["tomato", "olive oil"], None),
+        ("00000:000000000003", 3, None, ["flour", None, "egg", "egg yolk"], "Bake."),
+        ("00000:000000000004", 4, "Breakfast tea", None, None),
+        ("00000:000000000005", 5, "", [], ""),
+    ], "doc_key string, id int, title string, ingredients array<string>, instructions string")
+    reqs = spark.createDataFrame([
+        (1, 1, None, ["egg", "milk"], "breakfast", None, None),
+        (2, 1, None, ["eggs"], "snack", None, None),
+        (3, 2, None, [",", " ", None], None, None, None),
+        (4, 2, None, None, "!!", None, None),
+        (5, 3, None, [], "breakfast", None, None),
+        (6, 3, None, ["egg", "egg"], "lunch", None, None),
+    ], "request_id long, chat_id long, requested_at timestamp, groceries array<string>, meal_type string, "
+       "prep_time string, diet string")
+    return sx.SearchIndex.from_documents(docs), reqs
+
+
+def test_made_up_requests_without_tokens(spark):
+    index, reqs = _made_up(spark)
+    cols = ["request_id", "doc_key", "score_micros"]
+    fast = rows_of_spark(sx.score_requests(index, reqs), cols)
+    assert_same_rows(fast, rows_of_spark(sx.score_requests(index, reqs, vectorized=False), cols))
+    assert {r[0] for r in fast} == {1, 5, 6}
+    zero = {r.request_id for r in sx.zero_result_requests(sx.score_requests(index, reqs), reqs).collect()}
+    assert zero == {2, 3, 4}
+    answers = {r.request_id: r for r in sx.answer_requests(index, reqs).collect()}
+    assert answers[2].doc_key is None and answers[2].reply.startswith("Sorry, no recipes found")
+    assert answers[1].doc_key == "00000:000000000001"
+    assert answers[1].reply == ("Best match: Quick breakfast omelette\nIngredients: ['egg', 'milk', 'olive oil']\n"
+                                "Instructions: Whisk.")
+
+
+def test_no_requests(spark):
+    index, reqs = _made_up(spark)
+    none = reqs.where("request_id < 0")
+    assert sx.search_top_k(index, none).count() == 0
+    assert sx.score_requests(index, none).count() == 0
+    assert sx.match_field(index, none).count() == 0
+    assert sx.answer_requests(index, none).count() == 0
