@@ -20,3 +20,14 @@ def test_job_matches_sql(spark, request, where, job, sql, cols):
     got = rows_of_spark(job(spark, data_dir), cols)
     want = rows_of_duck(duck(data_dir), sql, cols)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_vectorised_pairs_equal_joined_pairs(spark, request, where):
+    from larder.operators import pantry
+    from larder.session import read_table
+    data = request.getfixturevalue(where)
+    reqs, docs = read_table(spark, data, "search_requests"), read_table(spark, data, "recipe_docs")
+    cols = ["request_id", "doc_key", "id", "n_matched", "missing", "n_missing"]
+    assert_same_rows(rows_of_spark(pantry.match_pantry(reqs, docs), cols),
+                     rows_of_spark(pantry.match_pantry(reqs, docs, vectorized=False), cols))
