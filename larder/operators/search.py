@@ -243,3 +243,17 @@ def best_match_missing(index: SearchIndex, requests: DataFrame, **kw) -> DataFra
         F.when(hit, F.size(F.array_intersect(need, F.col("_have")))).cast("int").alias("n_matched"),
         F.when(hit, missing).alias("missing"),
         F.when(hit, format_card("title", "ingredients", "instructions", missing)).alias("card"))
+
+
+def unmatched_groceries(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
+    """grocery, n_requests, n_clauses: grocery clauses that match no document at all.
+
+    Groceries are compared stripped and lower-cased; a clause without tokens matches
+    nothing and is counted too.
+    """
+    from larder.functions.text import strip_ws
+    clauses = query_clauses(requests).where(F.col("clause_no") > 0)
+    matched = match_field(index, requests, **kw).select("request_id", "clause_no").distinct()
+    missed = clauses.join(matched, ["request_id", "clause_no"], "left_anti")
+    return (missed.groupBy(F.lower(strip_ws("text")).alias("grocery"))
+            .agg(F.count_distinct("request_id").alias("n_requests"), F.count(F.lit(1)).alias("n_clauses")))

@@ -128,3 +128,8 @@ def pantry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request the document that uses most of its groceries, with a recipe card."""
     from larder.operators import pantry
     return pantry.pantry_best_match(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
+
+
+def unmatched_groceries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grocery items of search requests that match no indexed ingredient list."""
+    return sx.unmatched_groceries(_index(spark, data_dir), _requests(spark, data_dir))

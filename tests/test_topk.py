@@ -92,3 +92,22 @@ def test_no_requests(spark):
     assert sx.score_requests(index, none).count() == 0
     assert sx.match_field(index, none).count() == 0
     assert sx.answer_requests(index, none).count() == 0
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_unmatched_groceries_brute_force(spark, request, where):
+    sf0001 = request.getfixturevalue(where)
+    from larder.plans import search_jobs
+    from tests.test_dialogs import WS
+    reqs = read_table(spark, sf0001, "search_requests").collect()
+    matched = {(r.request_id, r.clause_no) for r in search_jobs.match_field(spark, sf0001).collect()}
+    want = {}
+    for r in reqs:
+        for i, g in enumerate(r.groceries or [], start=1):
+            if (r.request_id, i) in matched:
+                continue
+            key = g.strip(WS).lower() if g is not None else None
+            ids, n = want.get(key, (set(), 0))
+            want[key] = (ids | {r.request_id}, n + 1)
+    got = {r.grocery: (r.n_requests, r.n_clauses) for r in search_jobs.unmatched_groceries(spark, sf0001).collect()}
+    assert got and got == {k: (len(v[0]), v[1]) for k, v in want.items()}
