@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 CHUNK_CONTRIBUTIONS = 4_000_000
+# Largest (queries x documents) block summed densely; larger blocks are summed sparsely.
+DENSE_CELLS = 4_000_000
 CANDIDATE_SCHEMA = "request_id long, doc_key string, score_micros long"
 PAIR_SCHEMA = CANDIDATE_SCHEMA
 CLAUSE_SCHEMA = "request_id long, clause_no int, doc_key string, score_micros long"
@@ -65,6 +67,43 @@ def _best_k(r, score, ordinal, k):
     return r[keep], score[keep], ordinal[keep]
 
 
+def _expand(qm: QueryMatrix, ordinal, term, w):
+    """Contributions of postings rows: (query index, doc ordinal, qtf * w)."""
+    counts = qm.indptr[term + 1] - qm.indptr[term]
+    total = int(counts.sum())
+    row = np.repeat(np.arange(len(term)), counts)
+    offset = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
+    pos = qm.indptr[term][row] + offset
+    return qm.req[pos], ordinal[row], w[row] * qm.qtf[pos]
+
+
+def _dense_block(qm: QueryMatrix, ordinal, term, w, k):
+    """Scores of a block whose (queries x documents) grid fits DENSE_CELLS.
+
+    Sums by bincount (exact: integer sums far below 2**53), then either every pair with
+    a contribution (k None) or each query's k best documents, ties to the lower ordinal.
+    """
+    req, o, c = _expand(qm, ordinal, term, w)
+    base = int(ordinal.min())
+    span = int(ordinal.max()) - base + 1
+    n_q = len(qm.request_ids)
+    key = req * span + (o - base)
+    hits = np.bincount(key, minlength=n_q * span).reshape(n_q, span) > 0
+    score = np.bincount(key, weights=c.astype(np.float64), minlength=n_q * span).reshape(n_q, span)
+    score = np.rint(score).astype(np.int64)
+    if k is None:
+        r, j = np.nonzero(hits)
+        return r.astype(np.int64), j.astype(np.int64) + base, score[r, j]
+    ranked = np.where(hits, score, -1)
+    kk = min(k, span)
+    top = np.argsort(-ranked, axis=1, kind="stable")[:, :kk]
+    r = np.repeat(np.arange(n_q), kk)
+    j = top.ravel()
+    keep = hits[r, j]
+    r, j = r[keep], j[keep]
+    return r.astype(np.int64), j.astype(np.int64) + base, score[r, j]
+
+
 def _chunk_scores(qm: QueryMatrix, ordinal, term, w):
     """(request index, doc ordinal, score) for every pair with a contribution."""
     counts = qm.indptr[term + 1] - qm.indptr[term]
@@ -110,7 +149,18 @@ def topk_partitions(weights: DataFrame, qm_broadcast, k: int | None) -> DataFram
             codes, uniq = pd.factorize(part["doc_key"], sort=False)
             start = len(doc_keys)
             doc_keys.extend(uniq.tolist())
-            r, o, s = _chunk_scores(qm, codes.astype(np.int64) + start, term, part["w"].to_numpy(np.int64))
+            ordinal = codes.astype(np.int64) + start
+            weight = part["w"].to_numpy(np.int64)
+            per_block = DENSE_CELLS // max(1, len(qm.request_ids))
+            if per_block >= 1:
+                # Rows are in document order, so blocks of per_block documents are slices.
+                block = codes // per_block
+                edges = np.flatnonzero(np.diff(block)) + 1
+                pieces = [_dense_block(qm, ordinal[a:b], term[a:b], weight[a:b], k)
+                          for a, b in zip(np.concatenate([[0], edges]), np.concatenate([edges, [len(codes)]]))]
+                r, o, s = (np.concatenate([p[i] for p in pieces]) for i in range(3))
+            else:
+                r, o, s = _chunk_scores(qm, ordinal, term, weight)
             if k is None:
                 out.append(_frame(qm, r, np.array(doc_keys, dtype=object)[o], s))
                 doc_keys.clear()

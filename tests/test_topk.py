@@ -12,10 +12,13 @@ COLS = ["request_id", "rank", "doc_key", "score_micros"]
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 @pytest.mark.parametrize("k", [1, 3, 10])
-def test_partition_top_k_equals_full_ranking(spark, request, where, k, monkeypatch):
+@pytest.mark.parametrize("dense", [0, 50_000])
+def test_partition_top_k_equals_full_ranking(spark, request, where, k, dense, monkeypatch):
     data = request.getfixturevalue(where)
-    # Small chunks so that documents of one partition are scored in many pieces.
+    # Small chunks so that documents of one partition are scored in many pieces, densely
+    # in small blocks or sparsely.
     monkeypatch.setattr(topk, "CHUNK_CONTRIBUTIONS", 5_000)
+    monkeypatch.setattr(topk, "DENSE_CELLS", dense)
     index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
     reqs = read_table(spark, data, "search_requests")
     fast = sx.search_top_k(index, reqs, k=k)
@@ -36,9 +39,11 @@ def test_ties_break_on_doc_key(spark):
 
 
 @pytest.mark.parametrize("where", ["sf0001", "odd"])
-def test_vectorised_pairs_equal_joined_pairs(spark, request, where, monkeypatch):
+@pytest.mark.parametrize("dense", [0, 5_000])
+def test_vectorised_pairs_equal_joined_pairs(spark, request, where, dense, monkeypatch):
     data = request.getfixturevalue(where)
     monkeypatch.setattr(topk, "CHUNK_CONTRIBUTIONS", 5_000)
+    monkeypatch.setattr(topk, "DENSE_CELLS", dense)
     index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
     reqs = read_table(spark, data, "search_requests")
     cols = ["request_id", "doc_key", "score_micros"]
