@@ -125,11 +125,10 @@ def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: in
 
 def _kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int):
     from larder.operators.topk import QueryMatrix, topk_partitions
-    spark = qterms.sparkSession
     qm = QueryMatrix(qterms.toPandas(), by_clause=by_clause)
     terms = qterms.select("field", "term").distinct()
     weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
-    return topk_partitions(weights, spark.sparkContext.broadcast(qm), k)
+    return topk_partitions(weights, qm, k)
 
 
 def match_field(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,

@@ -20,6 +20,8 @@ candidates globally, which gives exactly the k best of all documents.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -126,13 +128,16 @@ def _chunk_scores(qm: QueryMatrix, ordinal, term, w):
     return uk // span, uk % span + base, sums
 
 
-def topk_partitions(weights: DataFrame, qm_broadcast, k: int | None) -> DataFrame:
+def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> DataFrame:
     """Candidates: for every partition of ``weights`` (doc_key, field, term, w, hash-partitioned
-    and sorted by doc_key) the k best documents per query, or every scored pair when k is None."""
-    by_clause = qm_broadcast.value.by_clause
+    and sorted by doc_key) the k best documents per query, or every scored pair when k is None.
+
+    The query matrix is broadcast as plain arrays (its size was checked by the caller)."""
+    by_clause = matrix.by_clause
+    qm_broadcast = weights.sparkSession.sparkContext.broadcast(dict(vars(matrix)))
 
     def run(batches):
-        qm = qm_broadcast.value
+        qm = SimpleNamespace(**qm_broadcast.value)
         best_r = np.empty(0, np.int64)
         best_s = np.empty(0, np.int64)
         best_o = np.empty(0, np.int64)
