@@ -24,6 +24,7 @@ from larder.sources.topic import FileTopic, scan_topic
 
 log = logging.getLogger(__name__)
 
+# Batch id under which the scheduled full-topic run stores its documents.
 BATCH_ID = "airflow_batch_0"
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the search and index jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the search and index jobs return.
 
 Each constant is a complete query over tables registered as views under their own
 names (recipe_docs, search_requests). The test suite runs them in DuckDB and compares

@@ -1,4 +1,4 @@
-"""Pantry matching jobs agree with their reference SQL."""
+"""Pantry matching jobs agree with their expected-result SQL."""
 
 import pytest
 

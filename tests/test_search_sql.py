@@ -1,4 +1,4 @@
-"""Search and index jobs agree with their reference SQL on real tables."""
+"""Search and index jobs agree with their expected-result SQL on real tables."""
 
 import pytest
 
