@@ -178,3 +178,22 @@ def test_scheduled_refresh_adds_published_records(spark, sf0001):
     extra = ig.parse_records(msgs.withColumnRenamed("value", "json"), "json").where("id is not null").count()
     assert docs.count() == base.count() + extra
     assert docs.join(base, "doc_key").count() == base.count()
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_unnest_response_matches_python(spark, request, where):
+    data = request.getfixturevalue(where)
+    want, seen = [], set()
+    for r in pq.read_table(os.path.join(data, "api_responses.parquet")).to_pylist():
+        if r["run_id"] in seen:
+            continue
+        seen.add(r["run_id"])
+        try:
+            obj, _ = json.JSONDecoder().raw_decode((r["body"] or "").lstrip())
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("recipes"), list):
+            want += [(r["run_id"], i, json_value(json.dumps(x))) for i, x in enumerate(obj["recipes"])]
+    got = [(a, b, json_value(p)) for a, b, p in rows_of_spark(fetch_jobs.unnest_response(spark, data),
+                                                             ["run_id", "pos", "payload"])]
+    assert_same_rows(got, want)
