@@ -142,7 +142,6 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
         best_s = np.empty(0, np.int64)
         best_o = np.empty(0, np.int64)
         doc_keys: list[str] = []
-        pending = None
 
         def flush(part: pd.DataFrame):
             nonlocal best_r, best_s, best_o
@@ -176,25 +175,29 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
             best_r, best_s, best_o = _best_k(r, s, o, k)
 
         out: list[pd.DataFrame] = []
+        held: list[pd.DataFrame] = []
         size = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+            held.append(pdf)
             keys = (pdf["field"] + "\x00" + pdf["term"]).map(qm.term_ids)
             t = keys.dropna().to_numpy(np.int64)
             size += int((qm.indptr[t + 1] - qm.indptr[t]).sum())
             if size >= CHUNK_CONTRIBUTIONS:
+                pending = pd.concat(held, ignore_index=True)
                 last = pending["doc_key"].iloc[-1]
                 cut = pending["doc_key"] != last
                 if cut.any():
                     flush(pending[cut])
-                    pending = pending[~cut].reset_index(drop=True)
+                    held = [pending[~cut].reset_index(drop=True)]
                     size = 0
                     yield from out
                     out.clear()
-        if pending is not None:
-            flush(pending)
+                else:
+                    held = [pending]
+        if held:
+            flush(pd.concat(held, ignore_index=True))
             yield from out
         if k is not None and len(best_r):
             yield _frame(qm, best_r, np.array(doc_keys, dtype=object)[best_o], best_s)
