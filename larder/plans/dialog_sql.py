@@ -6,7 +6,7 @@ hold the answers so far; sid and last_id the dialog's start and latest message.
 that ends a dialog records it in done_* (diet answer) or cancel_* (cancel command).
 """
 
-from larder.plans.search_sql import STRIP_MACRO
+from larder.plans.search_sql import BEST_CTE, CLAUSE_CTES, INDEX_CTES, REPLY_EXPR, STRIP_MACRO
 
 _STEPS = r"""
 WITH RECURSIVE
@@ -72,3 +72,12 @@ SELECT chat_id, ['groceries', 'meal_type', 'prep_time', 'diet'][st + 1] AS state
        CASE WHEN g IS NOT NULL THEN list_transform(string_split(g, ','), lambda x: strip_ws(x)) END AS groceries,
        meal AS meal_type, prep AS prep_time, last_id AS last_msg_id
 FROM final WHERE st >= 0"""
+
+CHAT_REPLIES_SQL = STRIP_MACRO + _STEPS + """,
+search_requests AS (
+    SELECT done_id AS request_id, chat_id, list_transform(string_split(g, ','), lambda x: strip_ws(x)) AS groceries,
+           meal AS meal_type
+    FROM run WHERE done_id IS NOT NULL
+),""" + INDEX_CTES + CLAUSE_CTES + BEST_CTE + """
+SELECT request_id, chat_id, doc_key,""" + REPLY_EXPR + """
+FROM best"""

@@ -104,19 +104,24 @@ ZERO_RESULT_REQUESTS_SQL = _WITH + """
 SELECT request_id, chat_id, meal_type, groceries FROM search_requests
 WHERE request_id NOT IN (SELECT request_id FROM scores)"""
 
-_BEST = _WITH + """,
+BEST_CTE = """,
 best AS (
-    SELECT q.request_id, q.groceries, k.doc_key, k.score_micros, d.id, d.title, d.ingredients, d.instructions
+    SELECT q.request_id, q.chat_id, q.groceries, k.doc_key, k.score_micros, d.id, d.title, d.ingredients,
+           d.instructions
     FROM search_requests q
     LEFT JOIN (SELECT * FROM ranked WHERE rank = 1) k USING (request_id)
     LEFT JOIN recipe_docs d ON d.doc_key = k.doc_key
 )"""
 
-ANSWER_REQUESTS_SQL = _BEST + """
-SELECT request_id, doc_key, id, score_micros,
+REPLY_EXPR = """
        CASE WHEN doc_key IS NULL THEN 'Sorry, no recipes found for your criteria. Try different groceries or meal type.'
             ELSE 'Best match: ' || coalesce(title, 'None') || chr(10) || 'Ingredients: ' || py_list(ingredients)
-                 || chr(10) || 'Instructions: ' || coalesce(instructions, 'None') END AS reply
+                 || chr(10) || 'Instructions: ' || coalesce(instructions, 'None') END AS reply"""
+
+_BEST = _WITH + BEST_CTE
+
+ANSWER_REQUESTS_SQL = _BEST + """
+SELECT request_id, doc_key, id, score_micros,""" + REPLY_EXPR + """
 FROM best"""
 
 BEST_MATCH_MISSING_SQL = _BEST + """,
