@@ -58,6 +58,18 @@ def to_documents(records: DataFrame, batch_id) -> DataFrame:
     return records.select(doc_key().alias("doc_key"), *RECIPE_FIELDS, bid.cast("string").alias("batch_id"))
 
 
+def batch_documents(topic: DataFrame, batch_id, partitions: int) -> DataFrame:
+    """Index documents of one ingest batch, one per position, hash-partitioned by doc_key.
+
+    doc_key encodes the position, so removing repeated positions and analysing the
+    documents into postings (grouped by doc_key first) both run on this one layout
+    without another shuffle.
+    """
+    parsed = parse_records(topic.select(*POSITION, decode_value("value").alias("json")), "json")
+    docs = to_documents(filter_valid(parsed), batch_id)
+    return docs.repartition(partitions, "doc_key").dropDuplicates(["doc_key"])
+
+
 def count_valid(topic: DataFrame) -> DataFrame:
     """n_valid: positions whose parsed id is not null (the ingest count)."""
     ids = topic.select(*POSITION, parse_json(decode_value("value"))["id"].alias("id"))

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import ingest as ig
-from larder.operators.layout import spread
+from larder.operators.layout import spread, target_partitions
 from larder.session import read_table, work_dir
 from larder.sources.index_store import IndexStore
 from larder.sources.lake import read_lake, write_lake
@@ -31,7 +31,7 @@ BATCH_ID = "airflow_batch_0"
 def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexStore) -> int:
     """Ingest one batch of topic rows; returns the number of documents stored."""
     spark = topic.sparkSession
-    docs = ig.to_documents(ig.valid_records(spread(topic)), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = ig.batch_documents(spread(topic), batch_id, target_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = ig.count_batch(docs)
         log.info("batch %s: %d valid records", batch_id, n)
