@@ -8,7 +8,7 @@ import pytest
 
 from larder.operators import ingest as ig
 from larder.plans import ingest_jobs as ij
-from tests.compare import assert_same_rows, rows_of_spark
+from tests.compare import rows_of_spark
 
 
 def compact(v):
