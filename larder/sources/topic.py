@@ -99,6 +99,7 @@ def publish_topic(messages: DataFrame, target, order_by: list[str], existing: Da
         n_partitions = max(1, tops.count())
     spread = messages.withColumn("partition", F.pmod(F.xxhash64(*order_by), F.lit(n_partitions)).cast("int"))
     w = Window.partitionBy("partition").orderBy(*order_by)
+    # ``tops`` has one row per topic partition, a number fixed by the topic, not the data.
     numbered = (spread.join(F.broadcast(tops), "partition", "left")
                 .withColumn("offset", F.coalesce("_top", F.lit(-1)) + F.row_number().over(w)))
     out = numbered.select("partition", F.col("offset").cast("long"), F.current_timestamp().alias("ts"),
