@@ -116,3 +116,27 @@ def test_unmatched_groceries_brute_force(spark, request, where):
             want[key] = (ids | {r.request_id}, n + 1)
     got = {r.grocery: (r.n_requests, r.n_clauses) for r in search_jobs.unmatched_groceries(spark, sf0001).collect()}
     assert got and got == {k: (len(v[0]), v[1]) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_salted_fallback_equals_broadcast_path(spark, request, where):
+    from larder.operators import pantry
+    data = request.getfixturevalue(where)
+    docs, reqs = read_table(spark, data, "recipe_docs"), read_table(spark, data, "search_requests")
+    index = sx.SearchIndex.from_documents(docs)
+    # A bound of 10 rows forces shuffle joins and salting on every hot key.
+    tiny = {"max_broadcast_rows": 10, "salts": 3}
+    cols = ["request_id", "doc_key", "score_micros"]
+    assert_same_rows(rows_of_spark(sx.score_requests(index, reqs, **tiny), cols),
+                     rows_of_spark(sx.score_requests(index, reqs), cols))
+    assert_same_rows(rows_of_spark(sx.search_top_k(index, reqs, k=3, **tiny), COLS),
+                     rows_of_spark(sx.search_top_k(index, reqs, k=3), COLS))
+    cols = ["request_id", "clause_no", "doc_key", "score_micros"]
+    assert_same_rows(rows_of_spark(sx.match_field(index, reqs, **tiny), cols),
+                     rows_of_spark(sx.match_field(index, reqs), cols))
+    cols = ["request_id", "doc_key", "id", "n_matched", "missing", "n_missing"]
+    assert_same_rows(rows_of_spark(pantry.match_pantry(reqs, docs, **tiny), cols),
+                     rows_of_spark(pantry.match_pantry(reqs, docs), cols))
+    cols = ["request_id", "doc_key", "id", "n_matched", "missing", "card"]
+    assert_same_rows(rows_of_spark(pantry.pantry_best_match(reqs, docs, **tiny), cols),
+                     rows_of_spark(pantry.pantry_best_match(reqs, docs), cols))
