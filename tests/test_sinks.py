@@ -197,3 +197,11 @@ def test_unnest_response_matches_python(spark, request, where):
     got = [(a, b, json_value(p)) for a, b, p in rows_of_spark(fetch_jobs.unnest_response(spark, data),
                                                              ["run_id", "pos", "payload"])]
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_stored_index_search_equals_topic_search(spark, request, where):
+    data = request.getfixturevalue(where)
+    cols = ["request_id", "doc_key", "id", "score_micros", "reply"]
+    assert_same_rows(rows_of_spark(fetch_jobs.stored_index_search(spark, data), cols),
+                     rows_of_spark(fetch_jobs.topic_search(spark, data), cols))
