@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame
 CHUNK_CONTRIBUTIONS = 4_000_000
 # Largest (queries x documents) block summed densely; larger blocks are summed sparsely.
 DENSE_CELLS = 4_000_000
+# Dense blocks must span at least this many documents, else (very many queries) the
+# sparse sum is cheaper than clearing a grid per handful of documents.
+MIN_DENSE_DOCS = 64
 CANDIDATE_SCHEMA = "request_id long, doc_key string, score_micros long"
 PAIR_SCHEMA = CANDIDATE_SCHEMA
 CLAUSE_SCHEMA = "request_id long, clause_no int, doc_key string, score_micros long"
@@ -156,7 +159,7 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
             ordinal = codes.astype(np.int64) + start
             weight = part["w"].to_numpy(np.int64)
             per_block = DENSE_CELLS // max(1, len(qm.request_ids))
-            if per_block >= 1:
+            if per_block >= MIN_DENSE_DOCS:
                 # Rows are in document order, so blocks of per_block documents are slices.
                 block = codes // per_block
                 edges = np.flatnonzero(np.diff(block)) + 1

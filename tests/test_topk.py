@@ -19,6 +19,7 @@ def test_partition_top_k_equals_full_ranking(spark, request, where, k, dense, mo
     # in small blocks or sparsely.
     monkeypatch.setattr(topk, "CHUNK_CONTRIBUTIONS", 5_000)
     monkeypatch.setattr(topk, "DENSE_CELLS", dense)
+    monkeypatch.setattr(topk, "MIN_DENSE_DOCS", 1)
     index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
     reqs = read_table(spark, data, "search_requests")
     fast = sx.search_top_k(index, reqs, k=k)
@@ -44,6 +45,7 @@ def test_vectorised_pairs_equal_joined_pairs(spark, request, where, dense, monke
     data = request.getfixturevalue(where)
     monkeypatch.setattr(topk, "CHUNK_CONTRIBUTIONS", 5_000)
     monkeypatch.setattr(topk, "DENSE_CELLS", dense)
+    monkeypatch.setattr(topk, "MIN_DENSE_DOCS", 1)
     index = sx.SearchIndex.from_documents(read_table(spark, data, "recipe_docs"))
     reqs = read_table(spark, data, "search_requests")
     cols = ["request_id", "doc_key", "score_micros"]
