@@ -10,7 +10,9 @@ every task:
 
 1. expands its documents' contributions chunk by chunk in numpy (a chunk ends on a
    document boundary and holds a bounded number of contributions),
-2. sums them per (request, document) with an integer segmented sum,
+2. sums them per (request, document): in dense blocks of documents by ``bincount``
+   when (requests x documents) fits a fixed grid, else by an integer segmented sum
+   over the sorted pair keys,
 3. keeps the k best documents per request (score descending, doc_key ascending) and
    merges them with the best of earlier chunks.
 
