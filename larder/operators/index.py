@@ -117,3 +117,15 @@ def ingredient_counts(docs: DataFrame) -> DataFrame:
     """
     return (normalize_ingredients(docs).select(F.explode("items").alias("ingredient"))
             .groupBy("ingredient").agg(F.count(F.lit(1)).alias("n_docs")))
+
+
+def index_batches(docs: DataFrame, postings: DataFrame) -> DataFrame:
+    """batch_id, n_docs, n_ids, n_postings: what each ingest batch contributed to the index.
+
+    Both counts are partial aggregates per batch; the join is between two tables of one
+    row per batch id.
+    """
+    d = docs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_docs"), F.count_distinct("id").alias("n_ids"))
+    p = postings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_postings"))
+    return (d.join(p, "batch_id", "left")
+            .select("batch_id", "n_docs", "n_ids", F.coalesce("n_postings", F.lit(0)).alias("n_postings")))

@@ -133,3 +133,9 @@ def pantry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_groceries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grocery items of search requests that match no indexed ingredient list."""
     return sx.unmatched_groceries(_index(spark, data_dir), _requests(spark, data_dir))
+
+
+def index_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch id of the stored documents: documents, distinct recipe ids and postings."""
+    docs = read_table(spark, data_dir, "recipe_docs")
+    return ix.index_batches(docs, ix.build_postings(docs))

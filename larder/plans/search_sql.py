@@ -191,3 +191,13 @@ SELECT q.request_id, b.doc_key, b.id, b.n_matched, b.missing,
                    ELSE '' END
        END AS card
 FROM search_requests q LEFT JOIN best b USING (request_id)"""
+
+INDEX_BATCHES_SQL = "WITH " + INDEX_CTES + """,
+per_batch AS (
+    SELECT batch_id, count(*)::BIGINT AS n_docs, count(DISTINCT id)::BIGINT AS n_ids FROM recipe_docs GROUP BY batch_id
+),
+post_batch AS (
+    SELECT r.batch_id, count(*)::BIGINT AS n_postings FROM post p JOIN recipe_docs r USING (doc_key) GROUP BY r.batch_id
+)
+SELECT b.batch_id, b.n_docs, b.n_ids, coalesce(p.n_postings, 0)::BIGINT AS n_postings
+FROM per_batch b LEFT JOIN post_batch p USING (batch_id)"""

@@ -26,6 +26,7 @@ CASES = [
      ["doc_key", "id", "title", "ingredients", "instructions", "batch_id", "n_copies"]),
     (sj.normalize_ingredients, q.NORMALIZE_INGREDIENTS_SQL, ["doc_key", "items"]),
     (sj.ingredient_counts, q.INGREDIENT_COUNTS_SQL, ["ingredient", "n_docs"]),
+    (sj.index_batches, q.INDEX_BATCHES_SQL, ["batch_id", "n_docs", "n_ids", "n_postings"]),
 ]
 
 
