@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.llm import mixing, packing, secrets, simhash, toxicity
-from larder.session import read_table
+from larder.llm import mixing, neighbours, packing, secrets, simhash, topk, toxicity, urls, warc
+from larder.session import read_table, work_dir
 
 TOXIC_FROM = 0.3
+HOST_RULES = [urls.HostRule("allow", "com", "/"), urls.HostRule("block", "example.com", "/en/"),
+              urls.HostRule("allow", "www.example.com", "/en/"), urls.HostRule("block", "net", "/es/"),
+              urls.HostRule("block", "net", "/fr/")]
 
 
 def is_held_out(doc_id) -> F.Column:
@@ -59,3 +62,26 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", is_held_out("doc_id").alias("held_out"),
                          toxicity.toxicity_score(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), HOST_RULES)
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products for every vector whose id is divisible by 100, among all others."""
+    vectors = topk.usable_terms(read_table(spark, data_dir, "embeddings"))
+    return topk.search_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to deduplicated WARC archives and describe the records read back from them."""
+    path = work_dir(spark, "warc") + "/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near duplicates of every vector, and the smallest id of its group."""
+    return neighbours.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
