@@ -60,11 +60,11 @@ def add_templates(urls: DataFrame, least_share: float = 0.02, least_urls: int =
         "segments", F.slice(F.split("path", "/"), 2, depth + 1))
     for level in range(depth):
         segment = F.get("segments", F.lit(level))
-        counts = nodes.where(segment.isNotNull()).groupBy("template", segment.alias("segment")).count()
-        whole = counts.groupBy("template").agg(F.sum("count").alias("whole"))
-        common = counts.join(whole, "template").where(
-            F.col("count") >= F.greatest(F.lit(least_urls), least_share * F.col("whole"))).select(
-            F.col("template").alias("_above"), F.col("segment").alias("_segment")).checkpoint()
+        below = nodes.where(segment.isNotNull()).select(F.col("template").alias("_above"), segment.alias("_segment"))
+        whole = below.groupBy("_above").agg(F.count("*").alias("whole"))
+        # Rare segments, nearly all of a busy host's, leave before the join.
+        common = below.groupBy("_above", "_segment").count().where(F.col("count") >= least_urls).join(whole, "_above").where(
+            F.col("count") >= least_share * F.col("whole")).select("_above", "_segment").checkpoint()
         joined = join_bounded(nodes.withColumn("_above", F.col("template")).withColumn("_segment", segment),
                               common.withColumn("_common", F.lit(True)), ["_above", "_segment"], "left", MAX_BROADCAST_ROWS)
         step = F.concat(F.col("template"), F.lit("/"), F.when(F.col("_common"), segment).otherwise("*"))
