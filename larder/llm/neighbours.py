@@ -26,7 +26,7 @@ CODE_BITS = 48
 WINDOW_ROWS = 1024
 LIST_LENGTH = 16
 TABLES = 4
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 AUDIT_ROWS = 256
 MAX_ROUNDS = 12
 LINKS = "a long, b long, cosine double"
@@ -135,7 +135,9 @@ def count_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataF
         return pd.concat([pd.DataFrame({"id": rows["id"][first], "n": linked @ weight[~first]}),
                           pd.DataFrame({"id": rows["id"][~first], "n": linked.T @ weight[first]})])
 
-    return pairs.groupBy("root", "low", "high").applyInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    # Without its own shuffle this would inherit the join's, which puts a whole component into one task.
+    dealt = pairs.repartition("root", "low", "high")
+    return dealt.groupBy("root", "low", "high").applyInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.98) -> DataFrame:
