@@ -29,13 +29,19 @@ def parse_json(text, schema: StructType = RECIPE_SCHEMA) -> Column:
 
 
 def doc_key(partition="partition", offset="offset") -> Column:
-    """Document key from a message position: 5-digit partition, ':', 12-digit offset.
+    """Document key from a message position: partition, ':', offset, padded to 5 and 12 digits.
 
-    Zero padding makes string order the numeric order of (partition, offset).
+    Zero padding makes string order the numeric order of (partition, offset); longer numbers
+    are kept whole, so every position has a key of its own.
     """
     p = F.col(partition) if isinstance(partition, str) else partition
     o = F.col(offset) if isinstance(offset, str) else offset
-    return F.concat(F.lpad(p.cast("string"), 5, "0"), F.lit(":"), F.lpad(o.cast("string"), 12, "0"))
+
+    def padded(number: Column, digits: int) -> Column:
+        text = number.cast("string")
+        return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), F.lit("0"))
+
+    return F.concat(padded(p, 5), F.lit(":"), padded(o, 12))
 
 
 def encode_json(fields=RECIPE_FIELDS, keep_nulls: bool = True) -> Column:

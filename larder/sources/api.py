@@ -47,7 +47,10 @@ def call_url(base_url: str, n_requested, tags, api_key: str | None) -> str:
 def mask(text: str | None, secret: str | None) -> str | None:
     if text is None or not secret:
         return text
-    return text.replace(secret, "***").replace(urllib.parse.quote(secret), "***")
+    # As it is, and in the forms that it can take in a URL.
+    for form in (secret, urllib.parse.quote_plus(secret), urllib.parse.quote(secret), urllib.parse.quote(secret, safe="")):
+        text = text.replace(form, "***")
+    return text
 
 
 def fetch_one(transport: Transport, url: str, timeout: float, retries: int, backoff: float,
