@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from larder.functions.jsonio import decode_value, doc_key, encode_json, parse_json
+from larder.operators.joins import has_at_most
 from larder.schemas import RECIPE_FIELDS, RECIPE_SCHEMA
 
 POSITION = ["partition", "offset"]
@@ -145,15 +146,14 @@ MAX_SEED_ROWS = 10_000
 def fallback_if_empty(calls: DataFrame, live: DataFrame, seed: DataFrame, order_by: str = "fallback_no") -> DataFrame:
     """run_id, pos, fallback, value: live messages, or the seed records for calls with none.
 
-    A call is all live or all fallback. The seed is a fixed table of a few records; its
-    size is checked, then it is broadcast and given to each call that yielded nothing.
+    A call is all live or all fallback: each call that yielded nothing gets every seed
+    record. The seed is broadcast if it has at most ``MAX_SEED_ROWS`` rows.
     """
-    if seed.limit(MAX_SEED_ROWS + 1).count() > MAX_SEED_ROWS:
-        raise ValueError(f"fallback seed holds more than {MAX_SEED_ROWS} records")
+    small = F.broadcast if has_at_most(seed, MAX_SEED_ROWS) else (lambda df: df)
     seed_msgs = seed.select(F.row_number().over(_seed_window(order_by)).alias("_n"),
                             encode_json(RECIPE_FIELDS, keep_nulls=True).alias("value"))
     empty_calls = calls.select("run_id").join(live.select("run_id").distinct(), "run_id", "left_anti")
-    fallback = empty_calls.crossJoin(F.broadcast(seed_msgs)).select(
+    fallback = empty_calls.crossJoin(small(seed_msgs)).select(
         "run_id", (F.col("_n") - 1).cast("int").alias("pos"), F.lit(True).alias("fallback"), "value")
     return live.select("run_id", "pos", F.lit(False).alias("fallback"), "value").unionByName(fallback)
 

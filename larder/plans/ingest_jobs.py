@@ -19,7 +19,7 @@ from larder.operators import ingest as ig
 from larder.operators.layout import spread, target_partitions
 from larder.session import read_table, work_dir
 from larder.sources.index_store import IndexStore
-from larder.sources.lake import read_lake, write_lake
+from larder.sources.lake import read_lake, write_lake, write_lake_batch
 from larder.sources.topic import FileTopic, scan_topic
 
 log = logging.getLogger(__name__)
@@ -29,23 +29,23 @@ BATCH_ID = "airflow_batch_0"
 
 
 def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexStore) -> int:
-    """Ingest one batch of topic rows; returns the number of documents stored."""
+    """Ingest one batch of topic rows, replacing what was stored under its id; returns the number of documents."""
     spark = topic.sparkSession
     docs = ig.batch_documents(spread(topic), batch_id, target_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = ig.count_batch(docs)
         log.info("batch %s: %d valid records", batch_id, n)
-        if n == 0:
+        if n == 0 and not index.exists(spark):
             return 0
         errors = []
         try:
-            write_lake(docs, lake_path)
+            write_lake_batch(docs, lake_path, batch_id)
         except Exception as e:
             log.error("batch %s: lake write failed: %s", batch_id, e)
             errors.append(e)
         try:
             index.ensure(spark)
-            index.write_batch(docs, n, one_batch=True)
+            index.write_batch(docs, n, batch_id)
         except Exception as e:
             log.error("batch %s: index write failed: %s", batch_id, e)
             errors.append(e)

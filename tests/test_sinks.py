@@ -8,6 +8,7 @@ import pytest
 
 from larder.operators import ingest as ig
 from larder.plans import fetch_jobs, ingest_jobs
+from larder.schemas import TOPIC_SCHEMA
 from larder.session import read_table
 from larder.sources import api
 from larder.sources.index_store import IndexStore
@@ -205,3 +206,17 @@ def test_stored_index_search_equals_topic_search(spark, request, where):
     cols = ["request_id", "doc_key", "id", "score_micros", "reply"]
     assert_same_rows(rows_of_spark(fetch_jobs.stored_index_search(spark, data), cols),
                      rows_of_spark(fetch_jobs.topic_search(spark, data), cols))
+
+
+def test_a_batch_is_replaced_whole(spark, tmp_path):
+    """Long positions stay apart, and a batch that is ingested again without records or text leaves nothing behind."""
+    index, lake = IndexStore(str(tmp_path / "index")), str(tmp_path / "lake")
+
+    def ingest(*messages):
+        rows = [(p, o, None, None, bytearray(v.encode())) for p, o, v in messages]
+        return ingest_jobs.ingest_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), "b0", lake, index)
+
+    assert ingest((123456, 1234567890123, '{"id": 1, "title": "egg"}'), (123456, 1234567890124, '{"id": 2, "title": "egg"}')) == 2
+    assert index.docs(spark).count() == 2 and index.postings(spark).count() == 2
+    assert ingest((0, 1, '{"id": 3}')) == 1 and index.postings(spark).count() == 0
+    assert ingest((0, 1, "oops")) == 0 and index.docs(spark).count() == 0 and read_lake(spark, lake).count() == 0
