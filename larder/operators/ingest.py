@@ -8,7 +8,7 @@ narrow columns the result needs, never the raw message bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from larder.functions.jsonio import decode_value, doc_key, encode_json, parse_json
 from larder.operators.joins import has_at_most
@@ -159,5 +159,24 @@ def fallback_if_empty(calls: DataFrame, live: DataFrame, seed: DataFrame, order_
 
 
 def _seed_window(order_by):
-    from pyspark.sql import Window
     return Window.orderBy(order_by)
+
+
+def clock_skew(topic: DataFrame, slice_offsets: int = 1_000_000) -> DataFrame:
+    """partition, n_messages, n_late, max_back_s: messages with an earlier time than the one before them.
+
+    A partition is compared in slices of ``slice_offsets`` offsets, in as many tasks; the ends
+    of neighbouring slices are then compared with each other.
+    """
+    sliced = unique_positions(topic.select(*POSITION, "ts")).withColumn("slice", F.floor(F.col("offset") / slice_offsets))
+    micros = F.unix_micros("ts")
+    back = F.lag(micros).over(Window.partitionBy("partition", "slice").orderBy("offset")) - micros
+    slices = sliced.withColumn("back", back).groupBy("partition", "slice").agg(
+        F.count("*").alias("n"), F.count_if(F.col("back") > 0).alias("late"), F.max("back").alias("back"),
+        F.min_by(micros, "offset").alias("first"), F.max_by(micros, "offset").alias("last"))
+    # One row per slice from here on.
+    step = F.lag("last").over(Window.partitionBy("partition").orderBy("slice")) - F.col("first")
+    most = F.max(F.greatest("back", "step"))
+    return slices.withColumn("step", step).groupBy("partition").agg(
+        F.sum("n").alias("n_messages"), (F.sum("late") + F.count_if(F.col("step") > 0)).alias("n_late"),
+        F.when(most > 0, most / 1_000_000).alias("max_back_s"))

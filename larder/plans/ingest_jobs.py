@@ -89,6 +89,11 @@ def audit_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.audit_topic(_topic(spark, data_dir))
 
 
+def topic_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the messages whose producer clock was behind the message before, and by how much at most."""
+    return ig.clock_skew(_topic(spark, data_dir))
+
+
 def approx_distinct_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct recipe ids and exact number of valid messages."""
     return ig.approx_distinct_ids(_topic(spark, data_dir))

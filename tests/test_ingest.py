@@ -8,6 +8,7 @@ import pytest
 
 from larder.operators import ingest as ig
 from larder.plans import ingest_jobs as ij
+from larder.session import read_table
 from tests.compare import rows_of_spark
 
 
@@ -124,3 +125,18 @@ def test_counts_quarantine_and_estimate(spark, request, where):
     assert est.n_valid == n_valid and abs(est.approx_ids - true) <= 0.05 * true
     scan = ij.scan_topic_job(spark, data)
     assert scan.count() == parsed.count() and scan.columns == ["partition", "offset", "ts", "key", "value"]
+
+
+@pytest.mark.parametrize("slice_offsets", [7, 1_000_000])
+def test_clock_skew_equals_sequential_scan(spark, odd, slice_offsets):
+    topic = read_table(spark, odd, "recipe_topic")
+    want = {}
+    times = {(r.partition, r.offset): r.ts for r in topic.collect()}
+    last = {}
+    for (partition, offset), ts in sorted(times.items()):
+        n, late, most = want.get(partition, (0, 0, None))
+        back = (last[partition] - ts).total_seconds() if partition in last else 0
+        want[partition] = (n + 1, late + (back > 0), max(most or 0, back) if back > 0 else most)
+        last[partition] = ts
+    got = {r.partition: (r.n_messages, r.n_late, r.max_back_s) for r in ig.clock_skew(topic, slice_offsets).collect()}
+    assert got == want
