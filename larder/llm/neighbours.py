@@ -10,7 +10,6 @@ within the component, counted in blocks without storing pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np

@@ -9,7 +9,6 @@ only links that span what it found, never all pairs of a group.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -48,8 +48,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """Weights by feature hash (the bias at -1), fitted on a bounded sample of ``labels`` (doc_id, toxic).
 
     Whole texts are turned into features in parallel; one task then makes ``epochs`` passes
-    over them in a fixed order, keeping them in a temporary file between passes. Without labelled documents the model is empty and every
-    score is 0.5 to the side of "not toxic".
+    over them in a fixed order, keeping them in a temporary file between passes.
+    Without labelled documents the model is empty and every score is 0.
     """
     sample = F.broadcast(sample_labelled(labels, max_examples))  # at most max_examples narrow rows
 
@@ -85,7 +85,7 @@ def toxicity_score(text: Column, model: dict[int, float], spark) -> Column:
     for at, weight in model.items():
         if at >= 0:
             dense[at] = weight
-    bias = model.get(-1, -1e-9)
+    bias, trained = model.get(-1, 0.0), bool(model)
     used = np.flatnonzero(dense).astype(np.int32)
     shared = spark.sparkContext.broadcast((used, dense[used]))  # the non-zero weights: at most 2^20
 
@@ -97,7 +97,7 @@ def toxicity_score(text: Column, model: dict[int, float], spark) -> Column:
         def one(text: str | None) -> float:
             found = hashed_features(text or "")
             found = np.unique(found[weights[found] != 0])
-            return 1 / (1 + np.exp(-np.clip(bias + weights[found].sum(dtype=np.float64), -50, 50)))
+            return 1 / (1 + np.exp(-np.clip(bias + weights[found].sum(dtype=np.float64), -500, 500))) if trained else 0.0
 
         for texts in batches:
             yield texts.map(one).astype(float)

@@ -124,4 +124,5 @@ def test_toxicity_is_learned_from_labels(spark):
     model = toxicity.train_toxicity(docs, labels)
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model, spark).alias("s")).collect()}
     assert all((scores[i] >= 0.5) == toxic[i] for i in range(800, 1200)) and scores[1200] == scores[1201] < 0.5
-    assert toxicity.train_toxicity(docs, labels.limit(0)) == {}
+    untrained = toxicity.train_toxicity(docs, labels.limit(0))
+    assert untrained == {} and docs.where(toxicity.toxicity_score(F.col("text"), untrained, spark) > 0).isEmpty()
