@@ -10,19 +10,18 @@ need change with every batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType
 
 from larder.functions.text import analyze_list, analyze_text, normalize_items
 from larder.schemas import RECIPE_FIELDS, TEXT_FIELDS
 
 
-LIST_FIELDS = {"ingredients"}
-
-
 def tokenize_docs(docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     """doc_key, field, tokens: one row per document and non-null text field among ``fields``."""
+    lists = {f.name for f in docs.schema if isinstance(f.dataType, ArrayType)}
     fields = F.array(*[
         F.struct(F.lit(f).alias("field"),
-                 (analyze_list(f) if f in LIST_FIELDS else analyze_text(f)).alias("tokens"))
+                 (analyze_list(f) if f in lists else analyze_text(f)).alias("tokens"))
         for f in fields])
     extra = ["batch_id"] if "batch_id" in docs.columns else []
     return (docs.select("doc_key", *extra, F.explode(fields).alias("f"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from larder.functions.jsonio import decode_value, doc_key, encode_json, parse_json
+from larder.functions.jsonio import (decode_value, doc_key, encode_json, fraction_text, ingredient_names, json_elements,
+                                     json_field_types, keep_fractions, parse_json)
 from larder.operators.joins import has_at_most
 from larder.schemas import RECIPE_FIELDS, RECIPE_SCHEMA
 
@@ -29,8 +30,20 @@ def decode_topic(topic: DataFrame) -> DataFrame:
 
 def parse_records(df: DataFrame, text: str = "json", schema: T.StructType = RECIPE_SCHEMA) -> DataFrame:
     """Parse a JSON text column into the record's fields (unknown keys dropped)."""
-    return df.withColumn("_rec", parse_json(text, schema)).select(
-        *[c for c in df.columns if c != text], *[F.col("_rec")[f.name].alias(f.name) for f in schema.fields])
+    def value(field: T.StructField):
+        found = F.col("_rec")[field.name]
+        if field.dataType == T.StringType():
+            return fraction_text(found)
+        return F.transform(found, fraction_text) if field.dataType == T.ArrayType(T.StringType()) else found
+
+    return df.withColumn("_rec", parse_json(keep_fractions(F.col(text)), schema)).select(
+        *[c for c in df.columns if c != text], *[value(f).alias(f.name) for f in schema.fields])
+
+
+def parse_mapped(df: DataFrame, text: str = "json", schema: T.StructType = RECIPE_SCHEMA) -> DataFrame:
+    """Like ``parse_records``, with the names of ingredients in place of ingredient objects."""
+    named = df.withColumn("_names", ingredient_names(F.col(text)))
+    return parse_records(named, text, schema).withColumn("ingredients", F.col("_names")).drop("_names")
 
 
 def parse_topic(topic: DataFrame, schema: T.StructType = RECIPE_SCHEMA) -> DataFrame:
@@ -56,18 +69,23 @@ def valid_records(topic: DataFrame, schema: T.StructType = RECIPE_SCHEMA, requir
 def to_documents(records: DataFrame, batch_id) -> DataFrame:
     """Index documents from valid records: doc_key from the position, plus the batch id."""
     bid = batch_id if not isinstance(batch_id, str) else F.lit(batch_id)
-    return records.select(doc_key().alias("doc_key"), *RECIPE_FIELDS, bid.cast("string").alias("batch_id"))
+    fields = [c for c in records.columns if c not in POSITION]
+    return records.select(doc_key().alias("doc_key"), *fields, bid.cast("string").alias("batch_id"))
 
 
-def batch_documents(topic: DataFrame, batch_id, partitions: int) -> DataFrame:
+def batch_documents(topic: DataFrame, batch_id, partitions: int, schema: T.StructType = RECIPE_SCHEMA,
+                    required=("id",), parse=parse_records) -> DataFrame:
     """Index documents of one ingest batch, one per position, hash-partitioned by doc_key.
 
+    ``parse(messages, "json", schema)`` turns message texts into records of ``schema``;
+    those that lack a ``required`` field are dropped.
+
     doc_key encodes the position, so removing repeated positions and analysing the
     documents into postings (grouped by doc_key first) both run on this one layout
     without another shuffle.
     """
-    parsed = parse_records(topic.select(*POSITION, decode_value("value").alias("json")), "json")
-    docs = to_documents(filter_valid(parsed), batch_id)
+    parsed = parse(topic.select(*POSITION, decode_value("value").alias("json")), "json", schema)
+    docs = to_documents(filter_valid(parsed, required), batch_id)
     return docs.repartition(partitions, "doc_key").dropDuplicates(["doc_key"])
 
 
@@ -117,20 +135,14 @@ def approx_distinct_ids(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # Upstream API envelopes
 
-_ENVELOPE = T.StructType([T.StructField("recipes", T.ArrayType(T.StringType()))])
-
-
 def unnest_response(responses: DataFrame, key: str = "recipes") -> DataFrame:
     """run_id, pos, payload: one row per element of the envelope's array, as JSON text.
 
-    A body that is null, not a JSON object, or whose array is absent or null yields no rows.
-    Repeated identical response rows count once.
+    A body that is null, not one valid JSON object from start to end, or whose array is
+    absent or null yields no rows. Repeated identical response rows count once.
     """
-    envelope = T.StructType([T.StructField(key, T.ArrayType(T.StringType()))])
-    arr = F.from_json("body", envelope)[key]
-    exploded = responses.select("run_id", "body").dropDuplicates(["run_id"]).select(
-        "run_id", F.posexplode(arr).alias("pos", "payload"))
-    return exploded.select("run_id", F.col("pos").cast("int").alias("pos"), "payload")
+    once = responses.select("run_id", "body").dropDuplicates(["run_id"])
+    return once.select("run_id", F.posexplode(json_elements(F.col("body"), key)).alias("pos", "payload"))
 
 
 def live_messages(calls: DataFrame, responses: DataFrame, key: str = "recipes") -> DataFrame:
@@ -140,6 +152,48 @@ def live_messages(calls: DataFrame, responses: DataFrame, key: str = "recipes")
     return items.join(calls.select("run_id"), "run_id", "left_semi")
 
 
+def fetch_report(calls: DataFrame, responses: DataFrame, key: str = "recipes") -> DataFrame:
+    """Per week (from Monday 00:00 UTC) of scheduled calls: how many delivered recipes, how many did not and why.
+
+    ``n_live`` calls have a 2xx response with recipes; ``n_silent`` have no response or no
+    status, ``n_failed`` another status and ``n_empty`` no recipes. ``n_recipes`` counts the
+    live calls' recipes and ``n_valid`` those with a valid id.
+    """
+    once = responses.select("run_id", "status", "body").dropDuplicates(["run_id"])
+    read = once.select("run_id", "status", F.when(F.col("status").between(200, 299), json_elements(F.col("body"), key)).alias("recipes"))
+    counted = read.select("run_id", "status", F.coalesce(F.array_size("recipes"), F.lit(0)).alias("n"), F.coalesce(F.array_size(
+        F.filter("recipes", lambda recipe: parse_json(recipe)["id"].isNotNull())), F.lit(0)).alias("valid"))
+    day = F.floor(F.unix_micros("scheduled_at") / 86_400_000_000).cast("int")
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))
+    ok = F.col("status").between(200, 299)
+    return calls.select("run_id", monday.alias("week_start")).join(counted, "run_id", "left").groupBy("week_start").agg(
+        F.count("*").alias("n_calls"), F.count_if(F.col("n") > 0).alias("n_live"), F.count_if(F.col("status").isNull()).alias("n_silent"),
+        F.count_if(~ok).alias("n_failed"), F.count_if(ok & (F.col("n") == 0)).alias("n_empty"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_recipes"), F.coalesce(F.sum("valid"), F.lit(0)).alias("n_valid"))
+
+
+def topic_fields(topic: DataFrame) -> DataFrame:
+    """field, json_type, n_messages: which fields the messages carry, and with which types of value."""
+    types = topic.select(*POSITION, json_field_types(decode_value("value")).alias("fields"))
+    return (unique_positions(types.where(F.size("fields") > 0)).select(F.inline("fields"))
+            .groupBy("field", "json_type").agg(F.count("*").alias("n_messages")))
+
+
+def newest_versions(docs: DataFrame, topic: DataFrame, batch_id: str) -> DataFrame:
+    """One document per recipe id: the newest of stored documents ``docs`` and valid topic messages.
+
+    Messages are newer than stored documents; among messages the latest time counts, then the
+    largest doc_key, among stored documents the largest doc_key. A recipe with very many
+    versions is reduced before the shuffle.
+    """
+    messages = parse_records(topic.select(*POSITION, "ts", decode_value("value").alias("json")), "json")
+    new = to_documents(filter_valid(messages), batch_id).withColumnRenamed("ts", "_ts")
+    every = docs.withColumn("_ts", F.lit(None).cast("timestamp")).unionByName(new)
+    # Nulls come first, so a stored document is older than any message.
+    newest = F.max_by(F.struct(*docs.columns), F.struct("_ts", "doc_key"))
+    return every.groupBy(F.col("id").alias("_id")).agg(newest.alias("newest")).select("newest.*")
+
+
 MAX_SEED_ROWS = 10_000
 
 

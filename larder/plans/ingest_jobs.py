@@ -14,9 +14,12 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
+from larder.functions.jsonio import doc_key
 from larder.operators import ingest as ig
 from larder.operators.layout import spread, target_partitions
+from larder.schemas import RECIPE_SCHEMA, SERVING_SCHEMA
 from larder.session import read_table, work_dir
 from larder.sources.index_store import IndexStore
 from larder.sources.lake import read_lake, write_lake, write_lake_batch
@@ -28,10 +31,15 @@ log = logging.getLogger(__name__)
 BATCH_ID = "airflow_batch_0"
 
 
-def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexStore) -> int:
-    """Ingest one batch of topic rows, replacing what was stored under its id; returns the number of documents."""
+def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexStore, required=("id",),
+                 parse=ig.parse_records) -> int:
+    """Ingest one batch of topic rows, replacing what was stored under its id; returns the number of documents.
+
+    Records have the layout of ``index.records``; see ``batch_documents`` for ``required`` and ``parse``.
+    """
     spark = topic.sparkSession
-    docs = ig.batch_documents(spread(topic), batch_id, target_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = ig.batch_documents(spread(topic), batch_id, target_partitions(spark), index.records, required, parse).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         n = ig.count_batch(docs)
         log.info("batch %s: %d valid records", batch_id, n)
@@ -39,7 +47,7 @@ def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexSt
             return 0
         errors = []
         try:
-            write_lake_batch(docs, lake_path, batch_id)
+            write_lake_batch(docs, lake_path, batch_id, index.records.fieldNames())
         except Exception as e:
             log.error("batch %s: lake write failed: %s", batch_id, e)
             errors.append(e)
@@ -106,16 +114,71 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled batch run over the whole topic; returns the documents it stored."""
+def _ingest_topic(spark: SparkSession, data_dir: str, records: StructType = RECIPE_SCHEMA, required=("id",),
+                  parse=ig.parse_records) -> DataFrame:
     work = work_dir(spark, "batch-ingest")
-    index = IndexStore(f"{work}/index")
-    ingest_batch(_topic(spark, data_dir), BATCH_ID, f"{work}/lake", index)
+    index = IndexStore(f"{work}/index", records=records)
+    ingest_batch(_topic(spark, data_dir), BATCH_ID, f"{work}/lake", index, required, parse)
     if not index.exists(spark):
         return spark.createDataFrame([], index.docs_schema())
     return index.docs(spark).where(F.col("batch_id") == BATCH_ID)
 
 
+def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled batch run over the whole topic; returns the documents it stored."""
+    return _ingest_topic(spark, data_dir)
+
+
+def ingest_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch run with ingredient objects turned into names, so that these recipes are found by ingredient."""
+    return _ingest_topic(spark, data_dir, parse=ig.parse_mapped)
+
+
+def ingest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch run for records of another layout: serving facts of recipes that have an id and a title."""
+    return _ingest_topic(spark, data_dir, SERVING_SCHEMA, ("id", "title"))
+
+
+def topic_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the topic's messages by type of value, to choose a schema and notice when the source changes."""
+    return ig.topic_fields(_topic(spark, data_dir))
+
+
+def upsert_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index with one document per recipe: the newest version among the stored documents and the topic."""
+    index = IndexStore(f"{work_dir(spark, 'upsert')}/index")
+    index.ensure(spark)
+    index.write_docs(ig.newest_versions(read_table(spark, data_dir, "recipe_docs"), _topic(spark, data_dir), BATCH_ID))
+    index.write_postings(index.docs(spark))
+    return index.docs(spark)
+
+
+def rebuild_from_lake(spark: SparkSession, lake_path: str, index: IndexStore) -> None:
+    """Store every line of the lake as a document of ``index``, replacing the batches found there.
+
+    Keys number the lines by the part of the lake that a task reads and the place in it.
+    """
+    lines = spark.read.schema(StructType(index.docs_schema().fields[1:])).json(lake_path)
+    line = F.monotonically_increasing_id()
+    keyed = lines.select(doc_key(F.shiftright(line, 33), line.bitwiseAND(F.lit((1 << 33) - 1))).alias("doc_key"), "*")
+    index.ensure(spark)
+    index.write_docs(keyed)
+    index.write_postings(index.docs(spark))
+
+
+def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored documents to the lake, then a new index from the lake alone."""
+    work = work_dir(spark, "rebuild")
+    docs = read_table(spark, data_dir, "recipe_docs")
+    index = IndexStore(f"{work}/index")
+    if docs.isEmpty():
+        index.ensure(spark)
+    else:
+        write_lake(docs, f"{work}/lake")
+        rebuild_from_lake(spark, f"{work}/lake", index)
+    return index.docs(spark)
+
+
 def copy_index(spark: SparkSession, docs: DataFrame, index: IndexStore) -> None:
     """Store existing documents (and their postings) as an index at ``index``."""
     index.ensure(spark)

@@ -118,6 +118,13 @@ def match_pantry(spark: SparkSession, data_dir: str) -> DataFrame:
     return pantry.match_pantry(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
 
 
+def compare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched and missing groceries for the ten best hits of each request."""
+    from larder.operators import pantry
+    index, requests = _index(spark, data_dir), _requests(spark, data_dir)
+    return pantry.compare_pairs(sx.search_top_k(index, requests, k=10), requests, index.docs)
+
+
 def cookable_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose every ingredient is on the request's grocery list."""
     from larder.operators import pantry

@@ -10,6 +10,16 @@ RECIPE_SCHEMA = T.StructType([
     T.StructField("instructions", T.StringType()),
 ])
 
+# Another layout of the same messages: facts for serving a recipe.
+SERVING_SCHEMA = T.StructType([
+    T.StructField("id", T.IntegerType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("readyInMinutes", T.IntegerType()),
+    T.StructField("servings", T.IntegerType()),
+    T.StructField("diets", T.ArrayType(T.StringType())),
+    T.StructField("sourceUrl", T.StringType()),
+])
+
 RECIPE_FIELDS = [f.name for f in RECIPE_SCHEMA.fields]
 
 # Text fields of the search index, in clause order.
@@ -24,12 +34,13 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-# Stored documents of the search index.
-DOCS_SCHEMA = T.StructType([
-    T.StructField("doc_key", T.StringType()),
-    *RECIPE_SCHEMA.fields,
-    T.StructField("batch_id", T.StringType()),
-])
+
+def docs_schema(records: T.StructType) -> T.StructType:
+    """Stored documents of an index of such records."""
+    return T.StructType([T.StructField("doc_key", T.StringType()), *records.fields, T.StructField("batch_id", T.StringType())])
+
+
+DOCS_SCHEMA = docs_schema(RECIPE_SCHEMA)
 
 # Postings of the search index: one row per document, field and term.
 POSTINGS_SCHEMA = T.StructType([
