@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 Equal fingerprints are collapsed first, so large groups of copies cost one row. The distinct
-ones are cut into ranges of Gray rank; each pair of ranges is compared in one task through a
-hierarchical index (``larder.llm.gray_index``) that drops whole groups, and a task returns
-only links that span what it found, never all pairs of a group.
+ones are cut into ranges of Gray rank. Ranges are the top level of a hierarchical index: two
+of them meet only if the bits that all members of each share leave room for a link. Such a
+pair is compared in one task through the levels below (``larder.llm.gray_index``), which drop
+whole groups too; a task returns only links that span what it found, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -58,6 +59,18 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return F.pandas_udf(fingerprints, "long")(text)
 
 
+def near_ranges(placed: DataFrame, max_bits: int) -> DataFrame:
+    """(here, others): for each range of ``placed`` (code, here) those that may hold a code within ``max_bits`` bits.
+
+    The driver sees one row per range, of which there is about one per million fingerprints.
+    """
+    shared = placed.groupBy("here").agg(F.bit_and("code").alias("ones"), F.bit_and(F.bitwise_not("code")).alias("zeros")).toPandas()
+    here, ones, zeros = (shared[c].to_numpy() for c in shared.columns)
+    fixed = ones | zeros
+    near = [here[np.bitwise_count(((ones ^ value) & fixed & mask).view(np.uint64)) <= max_bits].tolist() for value, mask in zip(ones, fixed)]
+    return placed.sparkSession.createDataFrame(list(zip(here.tolist(), near)), "_here int, others array<int>")
+
+
 def link_fingerprints(codes: DataFrame, max_bits: int = 4, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``codes`` (code long) that connect all within ``max_bits`` bits.
 
@@ -73,8 +86,9 @@ def link_fingerprints(codes: DataFrame, max_bits: int = 4, range_rows: int = RAN
     ranges = max(math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism)), math.ceil(codes.count() / range_rows))
     cuts = ranked.agg(F.percentile_approx("rank", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
     here = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts or [])))), lambda cut: cut < F.col("rank"))) if cuts else F.lit(0)
-    other = F.explode(F.sequence(F.lit(0), F.lit(ranges - 1)))
-    paired = (ranked.select("code", here.alias("here")).select("code", "here", other.alias("other"))
+    placed = ranked.select("code", here.alias("here"))
+    near = F.broadcast(near_ranges(placed, max_bits))  # one row per range
+    paired = (placed.join(near, F.col("here") == F.col("_here")).select("code", "here", F.explode("others").alias("other"))
               .select("code", "here", F.least("here", "other").alias("low"), F.greatest("here", "other").alias("high")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

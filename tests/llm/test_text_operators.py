@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import mixing, packing, secrets, simhash, toxicity
 from larder.llm.automaton import StringAutomaton
+from larder.llm.components import connected_components
 from larder.llm.differencing import balanced_windows
 from larder.llm.gray_index import GrayIndex, gray_rank
 
@@ -82,6 +83,20 @@ def test_gray_index_finds_what_brute_force_finds():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(np.bitwise_count(codes[:, None] ^ codes) <= 4))))
 
 
+def test_links_across_many_ranges_equal_brute_force(spark):
+    draw = np.random.default_rng(7)
+    codes = draw.integers(-2 ** 63, 2 ** 63 - 1, 700)
+    near = [codes[:300] ^ (1 << draw.integers(0, 63, 300)) ^ (1 << draw.integers(0, 63, 300)) for _ in range(2)]
+    codes = np.unique(np.concatenate([codes, *near, [0, -1, -2 ** 63]]))
+    table = spark.createDataFrame([(c,) for c in codes.tolist()], "code long")
+    roots = {r.node: r.root for r in connected_components(simhash.link_fingerprints(table, 4, range_rows=25)).collect()}
+    linked = np.bitwise_count((codes[:, None] ^ codes).view(np.uint64)) <= 4
+    group = codes
+    while not np.array_equal(group, lower := np.where(linked, group, 2 ** 63 - 1).min(1)):
+        group = lower
+    assert [roots.get(c, c) for c in codes.tolist()] == group.tolist()
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, texts):
     docs = documents(spark, texts)
     groups = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
