@@ -7,7 +7,6 @@ weights for few features, so the model is small enough to send to every executor
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -47,8 +46,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
                    epochs: int = 3) -> dict[int, float]:
     """Weights by feature hash (the bias at -1), fitted on a bounded sample of ``labels`` (doc_id, toxic).
 
-    Whole texts are turned into features in parallel; one task then makes ``epochs`` passes
-    over them in a fixed order, keeping them in a temporary file between passes.
+    Whole texts are turned into features in parallel; one task then learns from them in a
+    fixed order, ``epochs`` times. Spark's sort repeats them, so the task holds one batch at a time.
     Without labelled documents the model is empty and every score is 0.
     """
     sample = F.broadcast(sample_labelled(labels, max_examples))  # at most max_examples narrow rows
@@ -62,20 +61,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FtrlProximal(1 << HASH_BITS)
-        with tempfile.TemporaryFile() as seen:
-            for batch in batches:
-                for found, toxic in zip(batch["features"].to_pylist(), batch["toxic"].to_pylist()):
-                    model.learn(np.frombuffer(found, np.int32), toxic)
-                    seen.write(np.array([toxic, len(found)], np.int64).tobytes() + found)
-            for _ in range(epochs - 1):
-                seen.seek(0)
-                while head := seen.read(16):
-                    toxic, length = np.frombuffer(head, np.int64)
-                    model.learn(np.frombuffer(seen.read(length), np.int32), toxic)
+        for batch in batches:
+            for found, toxic in zip(batch["features"].to_pylist(), batch["toxic"].to_pylist()):
+                model.learn(np.frombuffer(found, np.int32), toxic)
         at, weights = model.nonzero()
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(weights, pa.float64())], ["at", "weight"])
 
-    ordered = examples.repartition(1).sortWithinPartitions("place", "toxic")
+    repeated = examples.repartition(1).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    ordered = repeated.sortWithinPartitions("epoch", "place", "toxic").select("features", "toxic")
     return {r["at"]: r["weight"] for r in ordered.mapInArrow(fit, "at long, weight double").collect()}
 
 
