@@ -123,12 +123,12 @@ def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: in
                        max_rows=max_broadcast_rows, salts=salts)
 
 
-def _kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int):
+def _kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int, count_only: bool = False):
     from larder.operators.topk import QueryMatrix, topk_partitions
     qm = QueryMatrix(qterms.toPandas(), by_clause=by_clause)
     terms = qterms.select("field", "term").distinct()
     weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
-    return topk_partitions(weights, qm, k)
+    return topk_partitions(weights, qm, k, count_only)
 
 
 def match_field(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -204,16 +204,30 @@ def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame, k: i
             .select("request_id", "rank", "doc_key", "score_micros", *doc_cols))
 
 
-def count_matches(scored: DataFrame, requests: DataFrame) -> DataFrame:
+def _hit_counts(index: SearchIndex, requests: DataFrame, by_clause: bool = False,
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """request_id (and clause_no), n_hits, for those with hits.
+
+    Within the broadcast bound each task counts its documents, so no pair is ever a row.
+    """
+    qterms, key = (clause_terms(requests), ["request_id", "clause_no"]) if by_clause else (request_terms(requests), ["request_id"])
+    if has_at_most(qterms, max_broadcast_rows):
+        counted = _kernel_scores(index, qterms, None, by_clause, max_broadcast_rows, count_only=True)
+        return counted.groupBy(*key).agg(F.sum("n").alias("n_hits"))
+    scored = (match_field if by_clause else score_requests)(index, requests, max_broadcast_rows, salts, vectorized=False)
+    return scored.groupBy(*key).agg(F.count(F.lit(1)).alias("n_hits"))
+
+
+def count_matches(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
     """request_id, n_hits: number of matching documents per request, 0 when none."""
-    n = scored.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_hits"))
+    n = _hit_counts(index, requests, **kw)
     return (requests.select("request_id").join(n, "request_id", "left")
             .select("request_id", F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits")))
 
 
-def zero_result_requests(scored: DataFrame, requests: DataFrame) -> DataFrame:
+def zero_result_requests(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
     """Requests that match no document at all."""
-    return requests.join(scored.select("request_id").distinct(), "request_id", "left_anti")
+    return requests.join(_hit_counts(index, requests, **kw), "request_id", "left_anti")
 
 
 def best_match(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
@@ -252,7 +266,7 @@ def unmatched_groceries(index: SearchIndex, requests: DataFrame, **kw) -> DataFr
     """
     from larder.functions.text import strip_ws
     clauses = query_clauses(requests).where(F.col("clause_no") > 0)
-    matched = match_field(index, requests, **kw).select("request_id", "clause_no").distinct()
+    matched = _hit_counts(index, requests, by_clause=True, **kw)
     missed = clauses.join(matched, ["request_id", "clause_no"], "left_anti")
     return (missed.groupBy(F.lower(strip_ws("text")).alias("grocery"))
             .agg(F.count_distinct("request_id").alias("n_requests"), F.count(F.lit(1)).alias("n_clauses")))

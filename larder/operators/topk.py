@@ -133,9 +133,10 @@ def _chunk_scores(qm: QueryMatrix, ordinal, term, w):
     return uk // span, uk % span + base, sums
 
 
-def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> DataFrame:
+def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None, count_only: bool = False) -> DataFrame:
     """Candidates: for every partition of ``weights`` (doc_key, field, term, w, hash-partitioned
     and sorted by doc_key) the k best documents per query, or every scored pair when k is None.
+    With ``count_only`` (k None) pairs never leave the task: its number of documents per query, ``n``, does.
 
     The query matrix is broadcast as plain arrays (its size was checked by the caller)."""
     by_clause = matrix.by_clause
@@ -147,9 +148,10 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
         best_s = np.empty(0, np.int64)
         best_o = np.empty(0, np.int64)
         doc_keys: list[str] = []
+        matched = np.zeros(len(qm.request_ids), np.int64)
 
         def flush(part: pd.DataFrame):
-            nonlocal best_r, best_s, best_o
+            nonlocal best_r, best_s, best_o, matched
             keys = (part["field"] + "\x00" + part["term"]).map(qm.term_ids)
             part = part[keys.notna()]
             if part.empty:
@@ -170,6 +172,10 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
                 r, o, s = (np.concatenate([p[i] for p in pieces]) for i in range(3))
             else:
                 r, o, s = _chunk_scores(qm, ordinal, term, weight)
+            if count_only:
+                matched += np.bincount(r, minlength=len(matched))
+                doc_keys.clear()
+                return
             if k is None:
                 out.append(_frame(qm, r, np.array(doc_keys, dtype=object)[o], s))
                 doc_keys.clear()
@@ -178,6 +184,9 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
             s = np.concatenate([best_s, s])
             o = np.concatenate([best_o, o])
             best_r, best_s, best_o = _best_k(r, s, o, k)
+            # Only keys of documents still in a list are kept, in the same order.
+            used, best_o = np.unique(best_o, return_inverse=True)
+            doc_keys[:] = [doc_keys[i] for i in used]
 
         out: list[pd.DataFrame] = []
         held: list[pd.DataFrame] = []
@@ -204,17 +213,24 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None) -> D
         if held:
             flush(pd.concat(held, ignore_index=True))
             yield from out
+        if count_only:
+            hit = np.flatnonzero(matched)
+            yield _queries(qm, hit).assign(n=matched[hit])
         if k is not None and len(best_r):
             yield _frame(qm, best_r, np.array(doc_keys, dtype=object)[best_o], best_s)
 
     schema = CLAUSE_SCHEMA if by_clause else CANDIDATE_SCHEMA
+    if count_only:
+        schema = schema.replace("doc_key string, score_micros long", "n long")
     return weights.select("doc_key", "field", "term", "w").mapInPandas(run, schema)
 
 
-def _frame(qm: QueryMatrix, r, doc_keys, scores) -> pd.DataFrame:
+def _queries(qm: QueryMatrix, r) -> pd.DataFrame:
     cols = {"request_id": qm.request_ids[r]}
     if qm.by_clause:
         cols["clause_no"] = qm.clause_nos[r]
-    cols["doc_key"] = doc_keys
-    cols["score_micros"] = scores
     return pd.DataFrame(cols)
+
+
+def _frame(qm: QueryMatrix, r, doc_keys, scores) -> pd.DataFrame:
+    return _queries(qm, r).assign(doc_key=doc_keys, score_micros=scores)

@@ -61,15 +61,13 @@ def attach_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of matching documents per request, without a cut-off."""
-    requests = _requests(spark, data_dir)
-    return sx.count_matches(sx.score_requests(_index(spark, data_dir), requests), requests)
+    return sx.count_matches(_index(spark, data_dir), _requests(spark, data_dir))
 
 
 def zero_result_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get the no-result reply."""
-    requests = _requests(spark, data_dir)
-    scored = sx.score_requests(_index(spark, data_dir), requests)
-    return sx.zero_result_requests(scored, requests).select("request_id", "chat_id", "meal_type", "groceries")
+    silent = sx.zero_result_requests(_index(spark, data_dir), _requests(spark, data_dir))
+    return silent.select("request_id", "chat_id", "meal_type", "groceries")
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def test_made_up_requests_without_tokens(spark):
     fast = rows_of_spark(sx.score_requests(index, reqs), cols)
     assert_same_rows(fast, rows_of_spark(sx.score_requests(index, reqs, vectorized=False), cols))
     assert {r[0] for r in fast} == {1, 5, 6}
-    zero = {r.request_id for r in sx.zero_result_requests(sx.score_requests(index, reqs), reqs).collect()}
+    zero = {r.request_id for r in sx.zero_result_requests(index, reqs).collect()}
     assert zero == {2, 3, 4}
     answers = {r.request_id: r for r in sx.answer_requests(index, reqs).collect()}
     assert answers[2].doc_key is None and answers[2].reply.startswith("Sorry, no recipes found")
@@ -136,6 +136,7 @@ def test_salted_fallback_equals_broadcast_path(spark, request, where):
     cols = ["request_id", "clause_no", "doc_key", "score_micros"]
     assert_same_rows(rows_of_spark(sx.match_field(index, reqs, **tiny), cols),
                      rows_of_spark(sx.match_field(index, reqs), cols))
+    assert_same_rows(rows_of_spark(sx.count_matches(index, reqs, **tiny)), rows_of_spark(sx.count_matches(index, reqs)))
     cols = ["request_id", "doc_key", "id", "n_matched", "missing", "n_missing"]
     assert_same_rows(rows_of_spark(pantry.match_pantry(reqs, docs, **tiny), cols),
                      rows_of_spark(pantry.match_pantry(reqs, docs), cols))
