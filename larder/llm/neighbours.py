@@ -3,21 +3,23 @@
 The graph starts from vectors that lie close together in the order of a random-projection
 code. NN-descent refines it: a neighbour's neighbours are compared with each other. Both
 steps repeat with new projections until an audit, which compares a fixed sample of vectors
-with all others, finds nearly all links inside one component. A vector whose short list is
-full of links has more than the list can hold, so lists are then enlarged to all links
-within the component, counted in blocks without storing pairs.
+with all others, finds nearly all links inside one component. In a crowd, a vector has more
+links than its short list can hold. Lists therefore only guide the search: whatever is
+compared also yields the few pairs that connect all its linked vectors. Links are then
+counted within components, in blocks and without storing pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as count_from
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from larder.llm.components import connected_components
+from larder.llm.components import connected_components, spanning_links
 from larder.llm.vectors import as_matrix, is_usable
 from larder.session import ensure_checkpoint_dir
 
@@ -27,8 +29,8 @@ LIST_LENGTH = 16
 TABLES = 4
 BLOCK_ROWS = 1024
 AUDIT_ROWS = 256
-MAX_ROUNDS = 12
-LINKS = "a long, b long, cosine double"
+STRIP_ROWS = 128
+PAIRS = "a long, b long, cosine double, joins boolean"
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -37,20 +39,27 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, least: float, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(id, other id, cosine) of each vector's up to ``length`` best others with a cosine of ``least`` or more."""
+def compare_all(ids: np.ndarray, units: np.ndarray, least: float, threshold: float) -> pd.DataFrame:
+    """Pairs (a, b, cosine, joins) among a few vectors.
+
+    Those without ``joins`` are each vector's best others with a cosine of ``least`` or more,
+    up to ``LIST_LENGTH``. Those with it connect the same vectors as all links by ``threshold`` do.
+    """
     cosine = units @ units.T
     np.fill_diagonal(cosine, -2)
-    if cosine.shape[1] > length:
-        best = np.argpartition(-cosine, length - 1, axis=1)[:, :length]
+    if cosine.shape[1] > LIST_LENGTH:
+        best = np.argpartition(-cosine, LIST_LENGTH - 1, axis=1)[:, :LIST_LENGTH]
         value = np.take_along_axis(cosine, best, 1)
     else:
         best, value = np.broadcast_to(np.arange(len(ids)), cosine.shape), cosine
     row, place = np.nonzero(value >= least)
-    return ids[row], ids[best[row, place]], value[row, place]
+    strips = ((start, np.nonzero(cosine[start:start + STRIP_ROWS] >= threshold)) for start in range(0, len(ids), STRIP_ROWS))
+    linked, top = spanning_links(len(ids), ((start + left, right) for start, (left, right) in strips))
+    a, b = np.concatenate([row, linked]), np.concatenate([best[row, place], top])
+    return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosine[a, b], "joins": np.arange(len(a)) >= len(row)})
 
 
-def projected_links(vectors: DataFrame, seed: int, least: float) -> DataFrame:
+def projected_links(vectors: DataFrame, seed: int, least: float, threshold: float) -> DataFrame:
     """Close pairs among vectors that are neighbours in the order of a random-projection code.
 
     Sorted rows are compared in overlapping windows, so a crowded region costs a task no more
@@ -70,11 +79,11 @@ def projected_links(vectors: DataFrame, seed: int, least: float) -> DataFrame:
             ids, units = rows["id"].to_numpy(), _units(rows["vector"])
             for start in range(0, max(1, len(rows) - WINDOW_ROWS), WINDOW_ROWS):
                 part = slice(start, start + 2 * WINDOW_ROWS)
-                yield pd.DataFrame(dict(zip("ab", (found := _nearest(ids[part], units[part], least, LIST_LENGTH))[:2]), cosine=found[2]))
+                yield compare_all(ids[part], units[part], least, threshold)
             kept = rows.iloc[-WINDOW_ROWS:]
 
     coded = vectors.select("id", "vector").mapInArrow(code, "id long, code long, vector array<double>")
-    return coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id").select("id", "vector").mapInPandas(compare, LINKS)
+    return coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id").select("id", "vector").mapInPandas(compare, PAIRS)
 
 
 def shorten(links: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -83,17 +92,16 @@ def shorten(links: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return links.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("place", best).where(F.col("place") <= length).drop("place")
 
 
-def descend(lists: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+def descend(lists: DataFrame, vectors: DataFrame, least: float, threshold: float) -> DataFrame:
     """One step of NN-descent: close pairs among the neighbours of each vector."""
     near = lists.join(vectors.select("id", "vector"), F.col("b") == F.col("id")).select("a", "id", "vector")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b, cosine = _nearest(rows["id"].to_numpy(), _units(rows["vector"]), least, LIST_LENGTH)
-        return pd.DataFrame({"a": a, "b": b, "cosine": cosine})
+        return compare_all(rows["id"].to_numpy(), _units(rows["vector"]), least, threshold)
 
     # A vector with one neighbour has no pair to offer.
     several = lists.groupBy("a").count().where("count > 1").select("a")
-    return near.join(several, "a").groupBy("a").applyInPandas(compare, LINKS)
+    return near.join(several, "a").groupBy("a").applyInPandas(compare, PAIRS)
 
 
 def audit_recall(vectors: DataFrame, roots: DataFrame, threshold: float, sample_rows: int = AUDIT_ROWS) -> float:
@@ -146,9 +154,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall
     vec_id reachable by links, itself included) and ``kept`` (it is that one). Equal vectors
     are compared once. Vectors that are null, zero, empty or hold null or non-finite values
     link with nothing; of vectors of different length the longest count, filled with zeros.
-    Rounds end when the audit reaches ``recall``, or after 12.
+    Rounds end when the audit reaches ``recall``.
     """
-    ensure_checkpoint_dir(embeddings.sparkSession)
+    spark = embeddings.sparkSession
+    ensure_checkpoint_dir(spark)
     usable = is_usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     marked = embeddings.select("vec_id", F.when(usable, F.transform("embedding", lambda x: x.cast("double") + 0.0)).alias("vector"))
     width = marked.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -156,13 +165,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall
     vectors = (marked.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
                .select("id", "vector", "weight").checkpoint())
     slack = threshold - 0.1  # pairs just below the threshold lead to others above it
-    lists = roots = None
-    for turn in range(MAX_ROUNDS):
-        for table in range(TABLES):
-            found = projected_links(vectors, turn * TABLES + table, slack)
-            lists = shorten(found if lists is None else lists.unionByName(found)).checkpoint()
-        lists = shorten(lists.unionByName(descend(lists, vectors, slack))).checkpoint()
-        roots = connected_components(lists.where(F.col("cosine") >= threshold).select("a", "b")).checkpoint()
+    lists, joined = spark.createDataFrame([], "a long, b long, cosine double"), spark.createDataFrame([], "a long, b long")
+    for turn in count_from():
+        for table in range(TABLES + 1):
+            found = (projected_links(vectors, turn * TABLES + table, slack, threshold) if table < TABLES
+                     else descend(lists, vectors, slack, threshold)).checkpoint()
+            lists = shorten(lists.unionByName(found.where("not joins").drop("joins"))).checkpoint()
+            joined = joined.unionByName(found.where("joins").select("a", "b"))
+        roots = connected_components(joined).checkpoint()
         if audit_recall(vectors, roots, threshold) >= recall:
             break
     counted = count_links(vectors, roots, threshold)

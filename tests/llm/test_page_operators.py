@@ -75,8 +75,7 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
-def test_vector_groups_equal_brute_force(spark):
-    found = vectors()
+def check_groups(spark, found):
     got = {r.vec_id: r for r in neighbours.near_duplicate_vectors(vector_table(spark, found)).collect()}
     units = found / np.linalg.norm(found, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
@@ -86,3 +85,14 @@ def test_vector_groups_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(found))] == (linked.sum(1) - 1).tolist()
     assert [got[i].component_id for i in range(len(found))] == group.tolist()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(9000, 9006))
+
+
+def test_vector_groups_equal_brute_force(spark):
+    check_groups(spark, vectors())
+
+
+def test_crowded_groups_stay_linked_with_each_other(spark):
+    draw = np.random.default_rng(3)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, 0.4  # a cosine of 0.93
+    check_groups(spark, (np.repeat(centres, 30, axis=0) + 0.005 * draw.standard_normal((60, 16))).astype(np.float32).astype(float))
