@@ -106,7 +106,8 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], labels: DataFrame | None
     ``verdict`` ("allow" or "block"), ``template`` and ``bad_share``. A rule decides where one
     fits; elsewhere the url's template is blocked if its share of bad urls is ``reject_from``
     or more. ``labels`` (url, bad boolean) are what templates learn from, one row for each
-    label; without them, the urls that rules decide are the labelled ones. Null urls and urls
+    label; without them, urls that a rule blocks count as bad and all others as not bad, so a few
+    blocked urls do not condemn the rest of their template. Null urls and urls
     without ``://`` have an empty host and path and share one template.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -115,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], labels: DataFrame | None
     ruled = apply_rules(rules, F.col("host"), F.col("path"))
     own = parsed.select("page_id", "host", "path", ruled.alias("ruled"), F.lit(True).alias("page"))
     if labels is None:
-        urls = own.withColumn("bad", F.col("ruled.verdict") == "block")
+        urls = own.withColumn("bad", F.coalesce(F.col("ruled.verdict") == "block", F.lit(False)))
     else:
         known = labels.select(F.lit(None).alias("page_id"), host.alias("host"), path.alias("path"), F.lit(None).alias("ruled"),
                               F.lit(False).alias("page"), F.col("bad").cast("boolean").alias("bad"))

@@ -24,6 +24,13 @@ def test_rules_decide_and_templates_learn(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rare_blocked_urls_leave_the_rest_of_a_host_allowed(spark):
+    paths = [f"user{i}/post{i}" for i in range(990)] + [f"es/post{i}" for i in range(10)]
+    pages = spark.createDataFrame([(i, f"http://blog.net/{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, [urls.HostRule("block", "net", "/es/")]).collect()}
+    assert got == {i: "allow" if i < 990 else "block" for i in range(1000)}
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns, some of which imitate the template.
     said = [(1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "user", None), (1, 2, "assistant", "<\\|x<"), (1, 3, "assistant", "|>"),
