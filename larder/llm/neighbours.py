@@ -2,8 +2,8 @@
 
 The graph starts from vectors that lie close together in the order of a random-projection
 code. NN-descent refines it: a neighbour's neighbours are compared with each other. Both
-steps repeat with new projections until an audit, which compares a fixed sample of vectors
-with all others, finds nearly all links inside one component. In a crowd, a vector has more
+steps repeat with new projections until an audit, which compares one vector from each of many
+components with all others, finds nearly all their links inside one component. In a crowd, a vector has more
 links than its short list can hold. Lists therefore only guide the search: whatever is
 compared also yields the few pairs that connect all its linked vectors. Links are then
 counted within components, in blocks and without storing pairs.
@@ -11,6 +11,7 @@ counted within components, in blocks and without storing pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count as count_from
 
@@ -28,7 +29,8 @@ WINDOW_ROWS = 1024
 LIST_LENGTH = 16
 TABLES = 4
 BLOCK_ROWS = 1024
-AUDIT_ROWS = 256
+AUDIT_SAMPLES = (1024, 8192)
+AUDIT_LINKED = 200
 STRIP_ROWS = 128
 PAIRS = "a long, b long, cosine double, joins boolean"
 
@@ -104,22 +106,53 @@ def descend(lists: DataFrame, vectors: DataFrame, least: float, threshold: float
     return near.join(several, "a").groupBy("a").applyInPandas(compare, PAIRS)
 
 
-def audit_recall(vectors: DataFrame, roots: DataFrame, threshold: float, sample_rows: int = AUDIT_ROWS) -> float:
-    """Share of the links of a fixed sample of vectors, found by comparing it with all, that lie within a component."""
-    placed = vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("root", "id").alias("root"))
-    sample = placed.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()
+def tables_needed(rows: int, threshold: float, recall: float) -> int:
+    """Projections by which a pair with a cosine of ``threshold`` shares a window with a chance of ``recall``, 4 at least.
+
+    The rows of a window agree in about the first log2(rows / WINDOW_ROWS) bits of their codes.
+    """
+    same_bit = 1 - math.acos(min(max(threshold, 0.0), 1.0)) / math.pi
+    meet = min(same_bit ** math.log2(max(rows / WINDOW_ROWS, 1)), 0.999)
+    return max(TABLES, math.ceil(math.log(1 - min(recall, 0.999)) / math.log1p(-meet)))
+
+
+def audit_links(vectors: DataFrame, roots: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+    """Mean share of a vector's links that lie within its component, and the (a, b) of components that links join.
+
+    Takes one vector from a component, so large ones do not outweigh the others, and compares it
+    with all. Where under ``AUDIT_LINKED`` of about 1024 have links, about 8192 are taken.
+    """
+    placed = vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("root", "id").alias("root")).checkpoint()
+    drawn = F.xxhash64(F.lit(seed), "id")
+    picks = placed.groupBy("root").agg(F.min(F.struct(drawn.alias("drawn"), "id")).alias("pick")).select("root", "pick.id").checkpoint()
+    components = picks.count()
+    for size in AUDIT_SAMPLES:
+        chosen = picks.where(F.pmod(F.xxhash64(F.lit(seed), "root"), F.lit(1 << 30)) < int((1 << 30) * min(1, size / max(1, components))))
+        sample = placed.select("id", "vector").join(F.broadcast(chosen), "id").toPandas()
+        links = _links_of(sample, placed, threshold).checkpoint()
+        inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0)) / F.sum("n")
+        linked, reached = links.groupBy("a").agg(inside.alias("inside")).agg(F.count("*"), F.avg("inside")).first()
+        if linked >= AUDIT_LINKED or size >= components:
+            break
+    return 1.0 if reached is None else reached, links.where("a <> b").select("a", "b")
+
+
+def _links_of(sample: pd.DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, n): the sampled vector of component a links with n vectors of component b."""
     if not len(sample):
-        return 1.0
+        return placed.sparkSession.createDataFrame([], "a long, b long, n long")
     own, own_ids, own_roots = _units(sample["vector"]), sample["id"].to_numpy(), sample["root"].to_numpy()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            linked = (_units(rows["vector"]) @ own.T >= threshold) & (rows["id"].to_numpy()[:, None] != own_ids)
-            together = linked & (rows["root"].to_numpy()[:, None] == own_roots)
-            yield pd.DataFrame({"linked": [linked.sum()], "together": [together.sum()]})
+        for batch in batches:
+            for start in range(0, len(batch), STRIP_ROWS):
+                rows = batch.iloc[start:start + STRIP_ROWS]
+                linked = (_units(rows["vector"]) @ own.T >= threshold) & (rows["id"].to_numpy()[:, None] != own_ids)
+                other, mine = np.nonzero(linked)
+                found = pd.DataFrame({"a": own_roots[mine], "b": rows["root"].to_numpy()[other]})
+                yield found.groupby(["a", "b"]).size().reset_index(name="n")
 
-    linked, together = placed.mapInPandas(count, "linked long, together long").agg(F.sum("linked"), F.sum("together")).first()
-    return together / linked if linked else 1.0
+    return placed.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def count_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -166,14 +199,19 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall
                .select("id", "vector", "weight").checkpoint())
     slack = threshold - 0.1  # pairs just below the threshold lead to others above it
     lists, joined = spark.createDataFrame([], "a long, b long, cosine double"), spark.createDataFrame([], "a long, b long")
+    tables = tables_needed(vectors.count(), threshold, recall)
     for turn in count_from():
-        for table in range(TABLES + 1):
-            found = (projected_links(vectors, turn * TABLES + table, slack, threshold) if table < TABLES
+        for table in range(tables + 1):
+            found = (projected_links(vectors, turn * tables + table, slack, threshold) if table < tables
                      else descend(lists, vectors, slack, threshold)).checkpoint()
             lists = shorten(lists.unionByName(found.where("not joins").drop("joins"))).checkpoint()
             joined = joined.unionByName(found.where("joins").select("a", "b"))
         roots = connected_components(joined).checkpoint()
-        if audit_recall(vectors, roots, threshold) >= recall:
+        reached, missed = audit_links(vectors, roots, threshold, turn)
+        if reached < 1:
+            joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(missed)
+            roots = connected_components(joined).checkpoint()
+        if reached >= recall:
             break
     counted = count_links(vectors, roots, threshold)
     classes = vectors.join(roots, F.col("id") == F.col("node"), "left").join(counted, "id", "left").select(

@@ -103,3 +103,17 @@ def test_crowded_groups_stay_linked_with_each_other(spark):
     centres = np.zeros((2, 16))
     centres[:, 0], centres[1, 1] = 1, 0.4  # a cosine of 0.93
     check_groups(spark, (np.repeat(centres, 30, axis=0) + 0.005 * draw.standard_normal((60, 16))).astype(np.float32).astype(float))
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WINDOW_ROWS", 8)  # as narrow for this table as the usual one is for a large table
+    draw = np.random.default_rng(5)
+    base = draw.standard_normal((201, 64))
+    crowd = base[200] + 0.05 * draw.standard_normal((300, 64))
+    found = np.concatenate([base[:200], base[:200] + 0.4 * draw.standard_normal((200, 64)), crowd])
+    check_groups(spark, found.astype(np.float32).astype(float))
+
+
+def test_larger_tables_get_more_projections():
+    needed = [neighbours.tables_needed(rows, 0.9, 0.98) for rows in (0, 1000, 100_000, 1_000_000)]
+    assert needed[:2] == [4, 4] and 4 < needed[2] < needed[3]
