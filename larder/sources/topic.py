@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.operators.layout import target_partitions
 from larder.schemas import TOPIC_SCHEMA
 
 COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
@@ -78,37 +77,18 @@ def stream_topic(spark: SparkSession, source, max_files_per_trigger: int | None
     return reader.parquet(source.directory).select(*COLUMNS)
 
 
-def publish_topic(messages: DataFrame, target, order_by: list[str], existing: DataFrame | None = None,
-                  n_partitions: int | None = None) -> None:
+def publish_topic(messages: DataFrame, target, existing: DataFrame | None = None) -> None:
     """Append one keyless UTF-8 message per row of ``messages.value`` to the topic.
 
-    For Kafka the broker assigns positions. For a file-backed topic, positions continue
-    each partition's offsets: messages are spread over the topic's partitions by a hash
-    of ``order_by`` and numbered after the partition's largest offset in ``existing``
-    (the topic as read so far), so a new message never reuses a position. Each partition is
-    numbered in slices, each from the counted end of the one before, by as many tasks.
+    For Kafka the broker assigns positions. For a file-backed topic, offsets are unique and
+    follow the largest one in ``existing`` (the topic as read so far), with gaps, in partition 0.
     """
     value = F.col("value").cast("binary")
     if isinstance(target, KafkaTopic):
         target._with_options(messages.select(value.alias("value")).write).option("topic", target.topic).save()
         return
-    spark = messages.sparkSession
-    if existing is not None:
-        tops = existing.groupBy("partition").agg(F.max("offset").alias("_top"))
-    else:
-        tops = spark.createDataFrame([], "partition int, _top long")
-    if n_partitions is None:
-        n_partitions = max(1, tops.count())
-    spread = messages.withColumn("partition", F.pmod(F.xxhash64(*order_by), F.lit(n_partitions)).cast("int"))
-    slices = target_partitions(spark)
-    spread = spread.withColumn("_slice", F.pmod(F.xxhash64(F.lit("slice"), *order_by), F.lit(slices)).cast("int"))
-    before = Window.partitionBy("partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = spread.groupBy("partition", "_slice").count().select(
-        "partition", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    w = Window.partitionBy("partition", "_slice").orderBy(*order_by)
-    # ``tops`` has one row per topic partition and ``starts`` one per slice: fixed by the topic, not the data.
-    numbered = (spread.join(F.broadcast(tops), "partition", "left").join(F.broadcast(starts), ["partition", "_slice"])
-                .withColumn("offset", F.coalesce("_top", F.lit(-1)) + F.col("_start") + F.row_number().over(w)))
-    out = numbered.select("partition", F.col("offset").cast("long"), F.current_timestamp().alias("ts"),
-                          F.lit(None).cast("binary").alias("key"), value.alias("value"))
+    top = existing.agg(F.max("offset")).first()[0] if existing is not None else None
+    first = 0 if top is None else top + 1
+    out = messages.select(F.lit(0).alias("partition"), (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
+                          F.current_timestamp().alias("ts"), F.lit(None).cast("binary").alias("key"), value.alias("value"))
     out.write.mode("append").parquet(target.directory)

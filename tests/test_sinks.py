@@ -165,11 +165,12 @@ def test_publish_round_trip_and_positions(spark, sf0001, tmp_path):
     assert_same_rows(rows_of_spark(parsed, cols), rows_of_spark(docs, cols))
     existing = scan_topic(spark, FileTopic(sf0001, "recipe_topic.parquet"))
     target = FileTopic(str(tmp_path / "topic"))
-    publish_topic(out, target, ["doc_key"], existing=existing)
+    publish_topic(out, target, existing=existing)
     new = scan_topic(spark, target)
     assert new.count() == docs.count()
     assert new.join(existing, ["partition", "offset"]).count() == 0
     assert new.select("partition", "offset").distinct().count() == docs.count()
+    assert new.agg({"offset": "min"}).first()[0] > existing.agg({"offset": "max"}).first()[0]
 
 
 def test_scheduled_refresh_adds_published_records(spark, sf0001):
