@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.llm import merkle, mixing, neighbours, packing, resampling, secrets, simhash, topk, toxicity, urls, warc
+from larder.llm import merkle, mixing, neighbours, packing, repeats, resampling, secrets, simhash, topk, toxicity, urls, warc
 from larder.session import read_table, work_dir
 
 TOXIC_FROM = 0.3
@@ -87,6 +87,14 @@ def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and a digest of what is left."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def audit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-tree manifest of all documents, checked against a copy in which about a seventh have another ``n_chars``."""
     docs = read_table(spark, data_dir, "documents")
