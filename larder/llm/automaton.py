@@ -82,13 +82,19 @@ class StringAutomaton:
                     edge[1] += count
                     pairs.append((edge[0], target))
 
-    def log_likelihood(self, text: str) -> float:
-        """Mean natural logarithm of the probabilities of the text's symbols and of its end."""
-        state, found = 0, 0.0
-        for symbol in text:
-            edge = self.edges[state].get(symbol)
-            weight = self.total[state] + UNSEEN * SYMBOLS
-            found += math.log(((edge[1] if edge else 0) + UNSEEN) / weight)
-            state = edge[0] if edge else 0
-        found += math.log((self.ends[state] + UNSEEN) / (self.total[state] + UNSEEN * SYMBOLS))
-        return found / (len(text) + 1)
+    def table(self) -> tuple[list[int], list[int], list[dict]]:
+        """The automaton as plain lists, for ``log_likelihood``: visits and ends by state, and next state and count by symbol."""
+        return self.total, self.ends, self.edges
+
+
+def log_likelihood(table: tuple[list[int], list[int], list[dict]], text: str) -> float:
+    """Mean natural logarithm of the probabilities of the text's symbols and of its end."""
+    total, ends, edges = table
+    state, found = 0, 0.0
+    for symbol in text:
+        edge = edges[state].get(symbol)
+        weight = total[state] + UNSEEN * SYMBOLS
+        found += math.log(((edge[1] if edge else 0) + UNSEEN) / weight)
+        state = edge[0] if edge else 0
+    found += math.log((ends[state] + UNSEEN) / (total[state] + UNSEEN * SYMBOLS))
+    return found / (len(text) + 1)

@@ -1,6 +1,7 @@
 """Small hand-made tables with odd rows: null and empty texts, repeated rows, extra columns with clashing names."""
 
 import os
+import pickle
 import random
 import re
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import mixing, packing, secrets, simhash, toxicity
-from larder.llm.automaton import StringAutomaton
+from larder.llm.automaton import StringAutomaton, log_likelihood
 from larder.llm.components import connected_components
 from larder.llm.differencing import balanced_windows
 from larder.llm.gray_index import GrayIndex, gray_rank
@@ -125,8 +126,21 @@ def test_secrets_are_found_and_redacted(spark):
 
 def test_automaton_prefers_its_own_format():
     draw = random.Random(4)
-    numbers = StringAutomaton("".join(draw.choices("0123456789", k=12)) for _ in range(300))
-    assert numbers.log_likelihood("402938475610") > numbers.log_likelihood("4029384x5610") > numbers.log_likelihood("abcdefghijkl")
+    numbers = StringAutomaton("".join(draw.choices("0123456789", k=12)) for _ in range(300)).table()
+    assert log_likelihood(numbers, "402938475610") > log_likelihood(numbers, "4029384x5610") > log_likelihood(numbers, "abcdefghijkl")
+
+
+def test_formats_find_credentials_without_their_context_and_spare_numbers(spark):
+    # Made-up credentials, numbers and words.
+    draw = random.Random(12)
+    keys = ["".join(draw.choices("0123456789abcdef", k=draw.choice((32, 40)))) for _ in range(400)]
+    words = ["".join(draw.choices("aeionst", k=draw.randint(16, 25))) for _ in range(400)]
+    found = secrets.find_tokens(documents(spark, [f"secret={k} {w}" for k, w in zip(keys[:200], words)] + ["token: " + "x" * 5000, None]))
+    formats = secrets.learn_formats(found)
+    assert b"larder" not in pickle.dumps(formats)  # executors may lack the package
+    assert sum(secrets.is_credential(k, formats) for k in keys[200:]) >= 195
+    numbers = ["".join(draw.choices("0123456789", k=draw.randint(16, 24))) for _ in range(200)]
+    assert sum(secrets.is_credential(x, formats) for x in numbers + words[200:]) <= 4
 
 
 def test_toxicity_is_learned_from_labels(spark):
