@@ -29,20 +29,23 @@ def tokenize_docs(docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
             .where(F.col("tokens").isNotNull()))
 
 
-def build_postings(docs: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
+def build_postings(docs: DataFrame, tokens: DataFrame | None = None, mark_first: bool = False) -> DataFrame:
     """doc_key, field, term, tf, dl, batch_id: one posting per document, field and term.
 
     All tokens of a document are in one row, so the partial aggregate collapses repeated
-    terms before the shuffle; the shuffle carries one row per posting.
+    terms before the shuffle; the shuffle carries one row per posting. With ``mark_first`` the
+    column ``first`` is true for one posting of each document and field, so that counting it
+    counts documents.
     """
     tok = tokens if tokens is not None else tokenize_docs(docs)
     if "batch_id" not in tok.columns:
         tok = tok.withColumn("batch_id", F.lit(None).cast("string"))
     exploded = tok.select("doc_key", "field", "batch_id", F.size("tokens").cast("int").alias("dl"),
-                          F.explode("tokens").alias("term"))
+                          *([F.get("tokens", F.lit(0)).alias("_first")] if mark_first else []), F.explode("tokens").alias("term"))
+    first = [F.any_value(F.col("term") == F.col("_first")).alias("first")] if mark_first else []
     return (exploded.groupBy("doc_key", "field", "term", "dl", "batch_id")
-            .agg(F.count(F.lit(1)).cast("int").alias("tf"))
-            .select("doc_key", "field", "term", "tf", "dl", "batch_id"))
+            .agg(F.count(F.lit(1)).cast("int").alias("tf"), *first)
+            .select("doc_key", "field", "term", "tf", "dl", "batch_id", *["first"] * mark_first))
 
 
 def field_stats(tokens: DataFrame) -> DataFrame:

@@ -46,9 +46,8 @@ class SearchIndex:
     def from_documents(cls, docs: DataFrame, fields=SEARCHED_FIELDS) -> "SearchIndex":
         """Analyse the searched fields of documents into an index (one that is not stored).
 
-        Tokens are hash-partitioned by doc_key once; postings and field statistics are
-        both derived from that one exchange, which the planner reuses, so every text is
-        analysed once per query.
+        Documents are hash-partitioned by doc_key once; postings and field statistics are
+        both derived from that exchange, and each analyses the texts it reads there.
         """
         keep = ["doc_key", *(["batch_id"] if "batch_id" in docs.columns else []), *fields]
         spread_docs = docs.select(*keep).repartition(target_partitions(docs.sparkSession), "doc_key")
@@ -57,14 +56,14 @@ class SearchIndex:
 
     @classmethod
     def from_tables(cls, docs: DataFrame, postings: DataFrame, fields=SEARCHED_FIELDS) -> "SearchIndex":
-        """An index from its stored documents and postings tables (searched fields only).
-
-        The field filter reaches the Parquet scan; postings are stored sorted by field
-        and term, so row groups of other fields are skipped.
-        """
+        """An index from documents and postings tables (searched fields only)."""
         searched = postings.where(F.col("field").isin(*fields))
         return cls(docs, searched, ix.field_stats_from_postings(searched))
 
+    def for_terms(self, terms: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Postings that include all those of ``terms`` (field, term), and the terms' document counts where these are stored."""
+        return self.postings, None
+
 
 def query_clauses(requests: DataFrame) -> DataFrame:
     """request_id, clause_no, field, text: the match clauses of each request."""
@@ -92,8 +91,8 @@ def term_weights(index: SearchIndex, terms: DataFrame,
                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """doc_key, field, term, w: the integer BM25 weight of each query term in each document.
 
-    ``terms`` holds distinct (field, term) pairs. Document frequencies are counted over
-    the whole index before anything is narrowed to requests; N and avgdl come from the
+    ``terms`` holds distinct (field, term) pairs. Document frequencies are stored with the
+    index or counted over all of it; N and avgdl come from the
     per-field statistics (three rows, broadcast). The term statistics have at most one
     row per query term, so the size check of ``terms`` bounds them too.
 
@@ -102,13 +101,17 @@ def term_weights(index: SearchIndex, terms: DataFrame,
     follows needs no further shuffle, and a hot term is spread over all tasks by its
     documents.
     """
-    postings = index.postings.select("doc_key", "field", "term", "tf", "dl")
+    postings, dfs = index.for_terms(terms)
+    postings = postings.select("doc_key", "field", "term", "tf", "dl")
     small = has_at_most(terms, max_broadcast_rows)
     # A fixed partition count: the matched postings are few bytes but fan out into many
     # contributions, so they must not be coalesced into a few tasks.
     n = target_partitions(postings.sparkSession)
     matched = postings.join(F.broadcast(terms) if small else terms, ["field", "term"]).repartition(n, "doc_key")
-    dfs = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    if dfs is None:
+        dfs = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    else:
+        dfs = dfs.join(F.broadcast(terms) if small else terms, ["field", "term"])
     stats = dfs.join(F.broadcast(index.stats), "field")
     weighted = matched.join(F.broadcast(stats) if small else stats, ["field", "term"])
     return weighted.select("doc_key", "field", "term",

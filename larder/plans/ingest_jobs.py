@@ -22,7 +22,7 @@ from larder.operators.layout import spread, target_partitions
 from larder.schemas import RECIPE_SCHEMA, SERVING_SCHEMA
 from larder.session import read_table, work_dir
 from larder.sources.index_store import IndexStore
-from larder.sources.lake import read_lake, write_lake, write_lake_batch
+from larder.sources.lake import has_lake_batch, read_lake, write_lake, write_lake_batch
 from larder.sources.topic import FileTopic, scan_topic
 
 log = logging.getLogger(__name__)
@@ -38,22 +38,22 @@ def ingest_batch(topic: DataFrame, batch_id: str, lake_path: str, index: IndexSt
     Records have the layout of ``index.records``; see ``batch_documents`` for ``required`` and ``parse``.
     """
     spark = topic.sparkSession
-    docs = ig.batch_documents(spread(topic), batch_id, target_partitions(spark), index.records, required, parse).persist(
+    docs = ig.batch_documents(topic, batch_id, target_partitions(spark), index.records, required, parse).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         n = ig.count_batch(docs)
         log.info("batch %s: %d valid records", batch_id, n)
-        if n == 0 and not index.exists(spark):
-            return 0
         errors = []
         try:
-            write_lake_batch(docs, lake_path, batch_id, index.records.fieldNames())
+            if n or has_lake_batch(spark, lake_path, batch_id):
+                write_lake_batch(docs, lake_path, batch_id, index.records.fieldNames())
         except Exception as e:
             log.error("batch %s: lake write failed: %s", batch_id, e)
             errors.append(e)
         try:
-            index.ensure(spark)
-            index.write_batch(docs, n, batch_id)
+            if n:
+                index.ensure(spark)
+            index.write_batch(docs, batch_id, n)
         except Exception as e:
             log.error("batch %s: index write failed: %s", batch_id, e)
             errors.append(e)
@@ -148,13 +148,21 @@ def upsert_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index with one document per recipe: the newest version among the stored documents and the topic."""
     index = IndexStore(f"{work_dir(spark, 'upsert')}/index")
     index.ensure(spark)
-    index.write_docs(ig.newest_versions(read_table(spark, data_dir, "recipe_docs"), _topic(spark, data_dir), BATCH_ID))
-    index.write_postings(index.docs(spark))
+    newest = ig.newest_versions(read_table(spark, data_dir, "recipe_docs"), _topic(spark, data_dir), BATCH_ID)
+    _write_index(newest, index)
     return index.docs(spark)
 
 
+def _write_index(docs: DataFrame, index: IndexStore) -> None:
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index.write_all(docs)
+    finally:
+        docs.unpersist()
+
+
 def rebuild_from_lake(spark: SparkSession, lake_path: str, index: IndexStore) -> None:
-    """Store every line of the lake as a document of ``index``, replacing the batches found there.
+    """Make every line of the lake a document of ``index``, in place of all that it held.
 
     Keys number the lines by the part of the lake that a task reads and the place in it.
     """
@@ -162,8 +170,7 @@ def rebuild_from_lake(spark: SparkSession, lake_path: str, index: IndexStore) ->
     line = F.monotonically_increasing_id()
     keyed = lines.select(doc_key(F.shiftright(line, 33), line.bitwiseAND(F.lit((1 << 33) - 1))).alias("doc_key"), "*")
     index.ensure(spark)
-    index.write_docs(keyed)
-    index.write_postings(index.docs(spark))
+    _write_index(keyed, index)
 
 
 def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +187,9 @@ def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_index(spark: SparkSession, docs: DataFrame, index: IndexStore) -> None:
-    """Store existing documents (and their postings) as an index at ``index``."""
+    """Make existing documents the whole index at ``index``."""
     index.ensure(spark)
-    index.write_batch(docs)
+    _write_index(spread(docs), index)
 
 
 def merge_index(spark: SparkSession, data_dir: str) -> DataFrame:
