@@ -126,12 +126,21 @@ def _contributions(index: SearchIndex, qterms: DataFrame, max_broadcast_rows: in
                        max_rows=max_broadcast_rows, salts=salts)
 
 
-def _kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int, count_only: bool = False):
+def kernel_scores(index: SearchIndex, qterms: DataFrame, k, by_clause: bool, max_broadcast_rows: int, count_only: bool = False,
+                  limits: DataFrame | None = None, facts: DataFrame | None = None):
+    """Scores summed per document partition (``larder.operators.topk``); the caller has checked the size of ``qterms``.
+
+    With ``limits`` (request_id, max_minutes, wanted_diet) and ``facts`` (doc_key, minutes, diets)
+    only documents that suit a request count.
+    """
     from larder.operators.topk import QueryMatrix, topk_partitions
     qm = QueryMatrix(qterms.toPandas(), by_clause=by_clause)
     terms = qterms.select("field", "term").distinct()
-    weights = term_weights(index, terms, max_broadcast_rows).sortWithinPartitions("doc_key")
-    return topk_partitions(weights, qm, k, count_only)
+    weights = term_weights(index, terms, max_broadcast_rows)
+    if limits is not None:
+        qm.set_limits(limits.toPandas())
+        weights = weights.join(facts, "doc_key")
+    return topk_partitions(weights.sortWithinPartitions("doc_key"), qm, k, count_only)
 
 
 def match_field(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -139,7 +148,7 @@ def match_field(index: SearchIndex, requests: DataFrame, max_broadcast_rows: int
     """request_id, clause_no, doc_key, score_micros: each clause's matches and its part of the score."""
     qterms = clause_terms(requests)
     if vectorized and has_at_most(qterms, max_broadcast_rows):
-        return _kernel_scores(index, qterms, None, True, max_broadcast_rows)
+        return kernel_scores(index, qterms, None, True, max_broadcast_rows)
     contrib = _contributions(index, qterms, max_broadcast_rows, salts)
     return (contrib.groupBy("request_id", "clause_no", "doc_key")
             .agg(F.sum(F.col("qtf") * F.col("w")).alias("score_micros")))
@@ -161,7 +170,7 @@ def score_requests(index: SearchIndex, requests: DataFrame, max_broadcast_rows:
     """
     qterms = request_terms(requests)
     if vectorized and has_at_most(qterms, max_broadcast_rows):
-        return _kernel_scores(index, qterms, None, False, max_broadcast_rows)
+        return kernel_scores(index, qterms, None, False, max_broadcast_rows)
     contrib = _contributions(index, qterms, max_broadcast_rows, salts)
     return (contrib.groupBy("request_id", "doc_key")
             .agg(F.sum(F.col("qtf") * F.col("w")).alias("score_micros")))
@@ -189,7 +198,7 @@ def search_top_k(index: SearchIndex, requests: DataFrame, k: int = 10,
     qterms = request_terms(requests)
     if not has_at_most(qterms, max_broadcast_rows):
         return top_k(score_requests(index, requests, max_broadcast_rows, salts), k)
-    return top_k(_kernel_scores(index, qterms, k, False, max_broadcast_rows), k)
+    return top_k(kernel_scores(index, qterms, k, False, max_broadcast_rows), k)
 
 
 def attach_documents(requests: DataFrame, hits: DataFrame, docs: DataFrame, k: int = 10,
@@ -215,7 +224,7 @@ def _hit_counts(index: SearchIndex, requests: DataFrame, by_clause: bool = False
     """
     qterms, key = (clause_terms(requests), ["request_id", "clause_no"]) if by_clause else (request_terms(requests), ["request_id"])
     if has_at_most(qterms, max_broadcast_rows):
-        counted = _kernel_scores(index, qterms, None, by_clause, max_broadcast_rows, count_only=True)
+        counted = kernel_scores(index, qterms, None, by_clause, max_broadcast_rows, count_only=True)
         return counted.groupBy(*key).agg(F.sum("n").alias("n_hits"))
     scored = (match_field if by_clause else score_requests)(index, requests, max_broadcast_rows, salts, vectorized=False)
     return scored.groupBy(*key).agg(F.count(F.lit(1)).alias("n_hits"))

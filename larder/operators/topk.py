@@ -63,6 +63,14 @@ class QueryMatrix:
         self.qtf = qterms["qtf"].to_numpy(np.int64)[order]
         counts = np.bincount(codes, minlength=len(uniques))
         self.indptr = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        self.max_minutes = self.diet = self.diet_codes = None
+
+    def set_limits(self, limits: pd.DataFrame) -> None:
+        """Limits per request (request_id, max_minutes, wanted_diet); null means none."""
+        limits = limits.set_index("request_id").reindex(self.request_ids)
+        self.max_minutes = limits["max_minutes"].fillna(np.inf).to_numpy(float)
+        self.diet, diets = pd.factorize(limits["wanted_diet"])
+        self.diet_codes = {diet: code for code, diet in enumerate(diets)}
 
 
 def _best_k(r, score, ordinal, k):
@@ -133,13 +141,22 @@ def _chunk_scores(qm: QueryMatrix, ordinal, term, w):
     return uk // span, uk % span + base, sums
 
 
+def _suitable(qm, request, doc, minutes, diets):
+    """Which (request, document) pairs keep to the request's limits, by each document's minutes and diets."""
+    held = [code * len(minutes) + i for i, names in enumerate(diets) if names is not None
+            for code in {qm.diet_codes[name] for name in names if name in qm.diet_codes}]
+    in_time = np.where(np.isnan(minutes), np.inf, minutes)[doc] <= qm.max_minutes[request]
+    return in_time & ((qm.diet[request] < 0) | np.isin(qm.diet[request] * len(minutes) + doc, held))
+
+
 def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None, count_only: bool = False) -> DataFrame:
     """Candidates: for every partition of ``weights`` (doc_key, field, term, w, hash-partitioned
     and sorted by doc_key) the k best documents per query, or every scored pair when k is None.
     With ``count_only`` (k None) pairs never leave the task: its number of documents per query, ``n``, does.
+    If the matrix has limits, ``weights`` also has each document's ``minutes`` and ``diets``.
 
     The query matrix is broadcast as plain arrays (its size was checked by the caller)."""
-    by_clause = matrix.by_clause
+    by_clause, limited = matrix.by_clause, matrix.diet is not None
     qm_broadcast = weights.sparkSession.sparkContext.broadcast(dict(vars(matrix)))
 
     def run(batches):
@@ -167,11 +184,15 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None, coun
                 # Rows are in document order, so blocks of per_block documents are slices.
                 block = codes // per_block
                 edges = np.flatnonzero(np.diff(block)) + 1
-                pieces = [_dense_block(qm, ordinal[a:b], term[a:b], weight[a:b], k)
+                pieces = [_dense_block(qm, ordinal[a:b], term[a:b], weight[a:b], None if limited else k)
                           for a, b in zip(np.concatenate([[0], edges]), np.concatenate([edges, [len(codes)]]))]
                 r, o, s = (np.concatenate([p[i] for p in pieces]) for i in range(3))
             else:
                 r, o, s = _chunk_scores(qm, ordinal, term, weight)
+            if limited:
+                facts = part.iloc[np.unique(codes, return_index=True)[1]]
+                keep = _suitable(qm, r, o - start, facts["minutes"].to_numpy(float), facts["diets"].tolist())
+                r, o, s = r[keep], o[keep], s[keep]
             if count_only:
                 matched += np.bincount(r, minlength=len(matched))
                 doc_keys.clear()
@@ -222,7 +243,7 @@ def topk_partitions(weights: DataFrame, matrix: QueryMatrix, k: int | None, coun
     schema = CLAUSE_SCHEMA if by_clause else CANDIDATE_SCHEMA
     if count_only:
         schema = schema.replace("doc_key string, score_micros long", "n long")
-    return weights.select("doc_key", "field", "term", "w").mapInPandas(run, schema)
+    return weights.select("doc_key", "field", "term", "w", *["minutes", "diets"] * limited).mapInPandas(run, schema)
 
 
 def _queries(qm: QueryMatrix, r) -> pd.DataFrame:

@@ -20,6 +20,9 @@ SERVING_SCHEMA = T.StructType([
     T.StructField("sourceUrl", T.StringType()),
 ])
 
+# Recipes with the facts that a request can set limits to.
+LIMITED_SCHEMA = T.StructType([*RECIPE_SCHEMA.fields, SERVING_SCHEMA["readyInMinutes"], SERVING_SCHEMA["diets"]])
+
 RECIPE_FIELDS = [f.name for f in RECIPE_SCHEMA.fields]
 
 # Text fields of the search index, in clause order.
