@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.llm import merkle, mixing, neighbours, packing, repeats, resampling, secrets, simhash, topk, toxicity, urls, warc
+from larder.llm import mixing, neighbours, packing, repeats, resampling, secrets, simhash, topk, toxicity, urls, warc
 from larder.session import read_table, work_dir
 
 TOXIC_FROM = 0.3
@@ -95,14 +95,6 @@ def drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def audit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash-tree manifest of all documents, checked against a copy in which about a seventh have another ``n_chars``."""
-    docs = read_table(spark, data_dir, "documents")
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    checked = merkle.audit_copy(docs, changed, {"n_chars": F.col("n_chars") + 1})
-    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
-
-
 def draw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark texts, with every document's score."""
     return resampling.draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -123,10 +123,10 @@ def leaf_digest(values: Mapping[str, Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(x), F.lit(":"), x), F.lit("-")) for x in texts]), 256)
 
 
-def audit_copy(docs: DataFrame, changed: Column, found: Mapping[str, Column]) -> DataFrame:
+def audit_copy(docs: DataFrame, copied: Mapping[str, str]) -> DataFrame:
     """Manifest of ``docs``, and the root that each document alone leads to as another copy holds it.
 
-    Where ``changed`` is true the copy has the values ``found`` instead of the document's own. One
+    ``copied`` maps fields to the columns of ``docs`` that have the copy's values for them. One
     row per row of ``docs`` (doc_id, source, lang, n_chars, text): ``doc_id``, ``leaf``, ``subroot``
     of its language, ``root``, ``proof`` (the digests beside its path, bottom first), ``folded_root``
     and ``verified``, whether that is ``root``. Any value may be null. Languages are ordered
@@ -134,8 +134,12 @@ def audit_copy(docs: DataFrame, changed: Column, found: Mapping[str, Column]) ->
     """
     ensure_checkpoint_dir(docs.sparkSession)
     own = {name: F.col(name) for name in FIELDS}
+    found = {name: F.col(column) for name, column in copied.items()}
+    changed = F.lit(False)
+    for name, value in found.items():
+        changed = changed | ~value.eqNullSafe(own[name])
     leaves = docs.select("doc_id", "lang", leaf_digest(own).alias("digest"),
-                         F.when(changed, leaf_digest(own | dict(found))).alias("found")).checkpoint()
+                         F.when(changed, leaf_digest(own | found)).alias("found")).checkpoint()
     ordered = number_rows(leaves, "lang", "doc_id", "digest")
     trees = ordered.groupBy("lang").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     trees = number_rows(trees.withColumnRenamed("lang", "_lang"), "first", name="tree")

@@ -1,12 +1,13 @@
 """Near-duplicate vectors by cosine, found with a refined neighbour graph.
 
 The graph starts from vectors that lie close together in the order of a random-projection
-code. NN-descent refines it: a neighbour's neighbours are compared with each other. Both
-steps repeat with new projections until an audit, which compares one vector from each of many
-components with all others, finds nearly all their links inside one component. In a crowd, a vector has more
-links than its short list can hold. Lists therefore only guide the search: whatever is
-compared also yields the few pairs that connect all its linked vectors. Links are then
-counted within components, in blocks and without storing pairs.
+code. NN-descent refines it: a neighbour's neighbours are compared with each other, again and
+again until the neighbour lists hardly improve. Lists that are full of links double their length.
+An audit then compares one vector from each of many components with all others. Unless it finds
+nearly all their links inside one component, the search goes on with new projections. In a crowd, a
+vector can have more links than any list holds. Whatever is compared therefore also yields the few
+pairs that connect all its linked vectors, and links are counted in the end within components, in
+blocks and without storing pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from larder.session import ensure_checkpoint_dir
 
 CODE_BITS = 48
 WINDOW_ROWS = 1024
-LIST_LENGTH = 16
+LIST_LENGTH, LONGEST_LIST = 16, 128
+LEAST_GAIN = 0.001  # descent ends when the lists' cosines grow by less than this share
 TABLES = 4
 BLOCK_ROWS = 1024
-AUDIT_SAMPLES = (1024, 8192)
-AUDIT_LINKED = 200
+# The audit compares so many vectors at a time until enough of them have links, and so many in all.
+AUDIT_SAMPLE, AUDIT_LINKED, AUDIT_MOST = 4096, 200, 65_536
 STRIP_ROWS = 128
 PAIRS = "a long, b long, cosine double, joins boolean"
 
@@ -41,16 +43,16 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def compare_all(ids: np.ndarray, units: np.ndarray, least: float, threshold: float) -> pd.DataFrame:
+def compare_all(ids: np.ndarray, units: np.ndarray, least: float, threshold: float, length: int = LIST_LENGTH) -> pd.DataFrame:
     """Pairs (a, b, cosine, joins) among a few vectors.
 
     Those without ``joins`` are each vector's best others with a cosine of ``least`` or more,
-    up to ``LIST_LENGTH``. Those with it connect the same vectors as all links by ``threshold`` do.
+    up to ``length``. Those with it connect the same vectors as all links by ``threshold`` do.
     """
     cosine = units @ units.T
     np.fill_diagonal(cosine, -2)
-    if cosine.shape[1] > LIST_LENGTH:
-        best = np.argpartition(-cosine, LIST_LENGTH - 1, axis=1)[:, :LIST_LENGTH]
+    if cosine.shape[1] > length:
+        best = np.argpartition(-cosine, length - 1, axis=1)[:, :length]
         value = np.take_along_axis(cosine, best, 1)
     else:
         best, value = np.broadcast_to(np.arange(len(ids)), cosine.shape), cosine
@@ -88,18 +90,25 @@ def projected_links(vectors: DataFrame, seed: int, least: float, threshold: floa
     return coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id").select("id", "vector").mapInPandas(compare, PAIRS)
 
 
-def shorten(links: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The ``length`` best neighbours b of each a."""
+def shorten(links: DataFrame, threshold: float, length: int = LIST_LENGTH) -> DataFrame:
+    """The best neighbours b of each a: ``LIST_LENGTH`` of any kind, and links by ``threshold`` up to ``length``."""
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return links.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("place", best).where(F.col("place") <= length).drop("place")
+    place = F.col("place")
+    return links.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("place", best).where(
+        (place <= LIST_LENGTH) | (F.col("cosine") >= threshold) & (place <= length)).drop("place")
 
 
-def descend(lists: DataFrame, vectors: DataFrame, least: float, threshold: float) -> DataFrame:
+def is_saturated(lists: DataFrame, threshold: float, length: int) -> bool:
+    """Whether any vector has ``length`` neighbours that are all links, so that there may be more."""
+    return not lists.where(F.col("cosine") >= threshold).groupBy("a").count().where(F.col("count") >= length).isEmpty()
+
+
+def descend(lists: DataFrame, vectors: DataFrame, least: float, threshold: float, length: int = LIST_LENGTH) -> DataFrame:
     """One step of NN-descent: close pairs among the neighbours of each vector."""
     near = lists.join(vectors.select("id", "vector"), F.col("b") == F.col("id")).select("a", "id", "vector")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return compare_all(rows["id"].to_numpy(), _units(rows["vector"]), least, threshold)
+        return compare_all(rows["id"].to_numpy(), _units(rows["vector"]), least, threshold, length)
 
     # A vector with one neighbour has no pair to offer.
     several = lists.groupBy("a").count().where("count > 1").select("a")
@@ -116,25 +125,31 @@ def tables_needed(rows: int, threshold: float, recall: float) -> int:
     return max(TABLES, math.ceil(math.log(1 - min(recall, 0.999)) / math.log1p(-meet)))
 
 
-def audit_links(vectors: DataFrame, roots: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+def audit_links(vectors: DataFrame, roots: DataFrame, threshold: float, seed: int) -> tuple[float | None, DataFrame]:
     """Mean share of a vector's links that lie within its component, and the (a, b) of components that links join.
 
     Takes one vector from a component, so large ones do not outweigh the others, and compares it
-    with all. Where under ``AUDIT_LINKED`` of about 1024 have links, about 8192 are taken.
+    with all: ``AUDIT_SAMPLE`` at a time until ``AUDIT_LINKED`` of them have links or one of every
+    component is compared. The share is None if ``AUDIT_MOST`` were compared and too few have links.
     """
     placed = vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("root", "id").alias("root")).checkpoint()
     drawn = F.xxhash64(F.lit(seed), "id")
     picks = placed.groupBy("root").agg(F.min(F.struct(drawn.alias("drawn"), "id")).alias("pick")).select("root", "pick.id").checkpoint()
     components = picks.count()
-    for size in AUDIT_SAMPLES:
-        chosen = picks.where(F.pmod(F.xxhash64(F.lit(seed), "root"), F.lit(1 << 30)) < int((1 << 30) * min(1, size / max(1, components))))
+    parts = max(1, -(-components // AUDIT_SAMPLE))
+    links = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for part in range(parts):
+        chosen = picks.where(F.pmod(F.xxhash64(F.lit(seed), "root"), F.lit(parts)) == part)
         sample = placed.select("id", "vector").join(F.broadcast(chosen), "id").toPandas()
-        links = _links_of(sample, placed, threshold).checkpoint()
+        links = links.unionByName(_links_of(sample, placed, threshold).checkpoint())
         inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0)) / F.sum("n")
         linked, reached = links.groupBy("a").agg(inside.alias("inside")).agg(F.count("*"), F.avg("inside")).first()
-        if linked >= AUDIT_LINKED or size >= components:
+        enough, whole = linked >= AUDIT_LINKED, part + 1 == parts
+        if enough or (part + 1) * AUDIT_SAMPLE >= AUDIT_MOST:
             break
-    return 1.0 if reached is None else reached, links.where("a <> b").select("a", "b")
+    if whole and reached is None:
+        reached = 1.0  # all were compared, and none has a link
+    return reached if enough or whole else None, links.where("a <> b").select("a", "b")
 
 
 def _links_of(sample: pd.DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
@@ -187,7 +202,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall
     vec_id reachable by links, itself included) and ``kept`` (it is that one). Equal vectors
     are compared once. Vectors that are null, zero, empty or hold null or non-finite values
     link with nothing; of vectors of different length the longest count, filled with zeros.
-    Rounds end when the audit reaches ``recall``.
+    Rounds end when the audit reaches ``recall``, or after two rounds in which links are so rare
+    that it could not measure any.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -199,19 +215,27 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, recall
                .select("id", "vector", "weight").checkpoint())
     slack = threshold - 0.1  # pairs just below the threshold lead to others above it
     lists, joined = spark.createDataFrame([], "a long, b long, cosine double"), spark.createDataFrame([], "a long, b long")
-    tables = tables_needed(vectors.count(), threshold, recall)
+    tables, length = tables_needed(vectors.count(), threshold, recall), LIST_LENGTH
     for turn in count_from():
-        for table in range(tables + 1):
-            found = (projected_links(vectors, turn * tables + table, slack, threshold) if table < tables
-                     else descend(lists, vectors, slack, threshold)).checkpoint()
-            lists = shorten(lists.unionByName(found.where("not joins").drop("joins"))).checkpoint()
+        total = 0.0
+        for step in count_from():
+            found = (projected_links(vectors, turn * tables + step, slack, threshold) if step < tables
+                     else descend(lists, vectors, slack, threshold, length)).checkpoint()
+            lists = shorten(lists.unionByName(found.where("not joins").drop("joins")), threshold, length).checkpoint()
             joined = joined.unionByName(found.where("joins").select("a", "b"))
+            if step + 1 < tables:
+                continue
+            before, total = total, lists.agg(F.sum("cosine")).first()[0] or 0.0
+            if length < LONGEST_LIST and is_saturated(lists, threshold, length):
+                length *= 2
+            elif total - before <= LEAST_GAIN * total:
+                break
         roots = connected_components(joined).checkpoint()
         reached, missed = audit_links(vectors, roots, threshold, turn)
-        if reached < 1:
+        if reached is None or reached < 1:
             joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(missed)
             roots = connected_components(joined).checkpoint()
-        if reached >= recall:
+        if turn > 0 if reached is None else reached >= recall:
             break
     counted = count_links(vectors, roots, threshold)
     classes = vectors.join(roots, F.col("id") == F.col("node"), "left").join(counted, "id", "left").select(

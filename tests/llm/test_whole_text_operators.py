@@ -106,12 +106,12 @@ def levels(nodes):
 def test_manifest_equals_one_built_in_memory(spark, texts, monkeypatch, block_levels):
     monkeypatch.setattr(merkle, "BLOCK_LEVELS", block_levels)
     monkeypatch.setattr(merkle, "BLOCK_LEAVES", 2 ** block_levels)
-    docs = documents(spark, texts[:31])
+    docs = documents(spark, texts[:31]).withColumn("other", F.when(F.col("doc_id") % 4 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
     rows = [tuple(r) for r in docs.select("doc_id", "source", "lang", "n_chars", "text").orderBy("doc_id").collect()]
     langs = [None, "en", "é"]
     trees = [levels([leaf(r) for r in rows if r[2] == lang]) for lang in langs]
     top = levels([tree[-1][0] for tree in trees])
-    got = {r.doc_id: r for r in merkle.audit_copy(docs, F.col("doc_id") % 4 == 0, {"n_chars": F.col("n_chars") + 1}).collect()}
+    got = {r.doc_id: r for r in merkle.audit_copy(docs, {"n_chars": "other"}).collect()}
     for number, (lang, tree) in enumerate(zip(langs, trees)):
         for at, row in enumerate(r for r in rows if r[2] == lang):
             changed = row[0] % 4 == 0 and row[3] is not None
@@ -124,11 +124,11 @@ def test_manifest_equals_one_built_in_memory(spark, texts, monkeypatch, block_le
 
 def test_manifest_of_odd_tables(spark):
     docs = documents(spark, [None], ids=[None])
-    only, = merkle.audit_copy(docs, F.lit(False), {}).collect()
+    only, = merkle.audit_copy(docs, {}).collect()
     assert only.leaf == only.subroot == only.root and only.proof == "" and only.verified
-    twice = merkle.audit_copy(docs.unionAll(docs), F.lit(None).cast("boolean"), {}).collect()
+    twice = merkle.audit_copy(docs.unionAll(docs), {"lang": "lang"}).collect()
     assert len(twice) == 2 and {r.root for r in twice} == {sha(only.leaf * 2)}
-    assert merkle.audit_copy(docs.limit(0), F.lit(True), {}).count() == 0
+    assert merkle.audit_copy(docs.limit(0), {"n_chars": "row"}).count() == 0
 
 
 def test_a_version_shares_untouched_nodes():
