@@ -21,6 +21,7 @@ from larder.operators import ingest as ig
 from larder.operators.layout import spread, target_partitions
 from larder.schemas import RECIPE_SCHEMA, SERVING_SCHEMA
 from larder.session import read_table, work_dir
+from larder.sources.archive import archive_messages, read_archive
 from larder.sources.index_store import IndexStore
 from larder.sources.lake import has_lake_batch, read_lake, write_lake, write_lake_batch
 from larder.sources.topic import FileTopic, scan_topic
@@ -139,6 +140,13 @@ def ingest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_topic(spark, data_dir, SERVING_SCHEMA, ("id", "title"))
 
 
+def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic's raw messages in the data lake; the archive read back."""
+    path = f"{work_dir(spark, 'archive')}/messages"
+    archive_messages(scan_topic(spark, _topic_source(data_dir)), path)
+    return read_archive(spark, path)
+
+
 def topic_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields of the topic's messages by type of value, to choose a schema and notice when the source changes."""
     return ig.topic_fields(_topic(spark, data_dir))
