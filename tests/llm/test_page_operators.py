@@ -117,3 +117,21 @@ def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
 def test_larger_tables_get_more_projections():
     needed = [neighbours.tables_needed(rows, 0.9, 0.98) for rows in (0, 1000, 100_000, 1_000_000)]
     assert needed[:2] == [4, 4] and 4 < needed[2] < needed[3]
+
+
+def test_lists_grow_only_with_links(spark):
+    near = [(1, b, 0.95) for b in range(2, 32)] + [(1, b, 0.85) for b in range(40, 60)] + [(2, b, 0.85) for b in range(40, 60)]
+    links = spark.createDataFrame(near, "a long, b long, cosine double")
+    short, long = (neighbours.shorten(links, 0.9, length).groupBy("a").count().collect() for length in (16, 32))
+    assert dict(map(tuple, short)) == {1: 16, 2: 16} and dict(map(tuple, long)) == {1: 30, 2: 16}
+    assert neighbours.is_saturated(links, 0.9, 16) and not neighbours.is_saturated(links, 0.9, 32)
+
+
+def test_recall_is_measured_or_unknown(spark, monkeypatch):
+    vectors = spark.createDataFrame([(i, np.eye(40)[i].tolist()) for i in range(40)], "id long, vector array<double>")
+    roots = spark.createDataFrame([], "node long, root long")
+    reached, missed = neighbours.audit_links(vectors, roots, 0.9, 0)
+    assert reached == 1 and missed.isEmpty()  # all were compared
+    monkeypatch.setattr(neighbours, "AUDIT_SAMPLE", 5)
+    monkeypatch.setattr(neighbours, "AUDIT_MOST", 10)
+    assert neighbours.audit_links(vectors, roots, 0.9, 0)[0] is None
