@@ -179,6 +179,12 @@ def topic_fields(topic: DataFrame) -> DataFrame:
             .groupBy("field", "json_type").agg(F.count("*").alias("n_messages")))
 
 
+def timed_documents(topic: DataFrame, batch_id: str) -> DataFrame:
+    """Documents of the valid messages with their time ``ts``; a message read twice gives two rows."""
+    messages = parse_records(topic.select(*POSITION, "ts", decode_value("value").alias("json")), "json")
+    return to_documents(filter_valid(messages), batch_id)
+
+
 def newest_versions(docs: DataFrame, topic: DataFrame, batch_id: str) -> DataFrame:
     """One document per recipe id: the newest of stored documents ``docs`` and valid topic messages.
 
@@ -186,8 +192,7 @@ def newest_versions(docs: DataFrame, topic: DataFrame, batch_id: str) -> DataFra
     largest doc_key, among stored documents the largest doc_key. A recipe with very many
     versions is reduced before the shuffle.
     """
-    messages = parse_records(topic.select(*POSITION, "ts", decode_value("value").alias("json")), "json")
-    new = to_documents(filter_valid(messages), batch_id).withColumnRenamed("ts", "_ts")
+    new = timed_documents(topic, batch_id).withColumnRenamed("ts", "_ts")
     every = docs.withColumn("_ts", F.lit(None).cast("timestamp")).unionByName(new)
     # Nulls come first, so a stored document is older than any message.
     newest = F.max_by(F.struct(*docs.columns), F.struct("_ts", "doc_key"))

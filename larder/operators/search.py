@@ -255,6 +255,15 @@ def answer_requests(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
     return best.select("request_id", "doc_key", "id", "score_micros", reply.alias("reply"))
 
 
+def reply_changes(old: SearchIndex, new: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
+    """request_id, old_doc_key, new_doc_key, old_reply, new_reply: requests that ``new`` answers with another text than ``old``."""
+    before, after = (answer_requests(index, requests, **kw).select("request_id", F.col("doc_key").alias(f"{age}_doc_key"),
+                                                                   F.col("reply").alias(f"{age}_reply"))
+                     for index, age in ((old, "old"), (new, "new")))
+    return before.join(after, "request_id").where(F.col("old_reply") != F.col("new_reply")).select(
+        "request_id", "old_doc_key", "new_doc_key", "old_reply", "new_reply")
+
+
 def best_match_missing(index: SearchIndex, requests: DataFrame, **kw) -> DataFrame:
     """For the best hit: items the user has of it, the missing ones, and a recipe card."""
     best = best_match(index, requests, **kw)

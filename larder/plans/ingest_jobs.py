@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.jsonio import doc_key
-from larder.operators import ingest as ig
+from larder.operators import history, ingest as ig, search as sx
 from larder.operators.layout import spread, target_partitions
 from larder.schemas import RECIPE_SCHEMA, SERVING_SCHEMA
 from larder.session import read_table, work_dir
@@ -200,13 +200,29 @@ def copy_index(spark: SparkSession, docs: DataFrame, index: IndexStore) -> None:
     _write_index(spread(docs), index)
 
 
-def merge_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the topic as batch 'airflow_batch_0' into a copy of the stored index; the whole index after."""
+def _merged_index(spark: SparkSession, data_dir: str) -> IndexStore:
+    """A new index: the stored documents with the topic in place of batch 'airflow_batch_0'."""
     work = work_dir(spark, "merge-index")
     index = IndexStore(f"{work}/index")
     copy_index(spark, read_table(spark, data_dir, "recipe_docs"), index)
     ingest_batch(_topic(spark, data_dir), BATCH_ID, f"{work}/lake", index)
-    return index.docs(spark)
+    return index
+
+
+def merge_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the topic as batch 'airflow_batch_0' into a copy of the stored index; the whole index after."""
+    return _merged_index(spark, data_dir).docs(spark)
+
+
+def reply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search requests that an index refreshed from the topic would answer differently than the index in use."""
+    in_use = sx.SearchIndex.from_documents(read_table(spark, data_dir, "recipe_docs"))
+    return sx.reply_changes(in_use, _merged_index(spark, data_dir).load(spark), read_table(spark, data_dir, "search_requests"))
+
+
+def recipe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each recipe that the topic has carried, with the time in which it was current."""
+    return history.recipe_history(ig.timed_documents(_topic(spark, data_dir), BATCH_ID).dropDuplicates(["doc_key"]))
 
 
 def setup_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,18 @@ def cookable_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pantry.cookable_recipes(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
 
 
+def shopping_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to buy: per request the single items that make more recipes cookable, and how many more."""
+    from larder.operators import pantry
+    return pantry.shopping_gains(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
+
+
+def correct_groceries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's groceries, with misspelt or plural items replaced by the closest known ingredient."""
+    from larder.operators import spelling
+    return spelling.correct_groceries(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
+
+
 def pantry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request the document that uses most of its groceries, with a recipe card."""
     from larder.operators import pantry
