@@ -24,6 +24,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def salted_join(large: DataFrame, small: DataFrame, on: list[str], salt_by: str, how: str = "inner", salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join that splits each key of ``large`` over ``salts`` tasks by a hash of column ``salt_by``."""
+    salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_large.join(salted_small, on + ["_salt"], how).drop("_salt")
+
+
 def fanout_join(large: DataFrame, small: DataFrame, on: list[str], salt_by: str,
                 how: str = "inner", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                 salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -34,9 +41,7 @@ def fanout_join(large: DataFrame, small: DataFrame, on: list[str], salt_by: str,
     """
     if has_at_most(small, max_rows):
         return large.join(F.broadcast(small), on, how)
-    salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_large.join(salted_small, on + ["_salt"], how).drop("_salt")
+    return salted_join(large, small, on, salt_by, how, salts)
 
 
 def join_bounded(large: DataFrame, small: DataFrame, on, how: str = "inner",

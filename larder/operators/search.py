@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from larder.functions.text import analyze_text, format_card, format_reply, normalize_items
 from larder.operators import index as ix
 from larder.operators.layout import target_partitions
-from larder.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALTS, fanout_join, has_at_most
+from larder.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALTS, fanout_join, has_at_most, salted_join
 
 # BM25 parameters.
 K1 = 1.2
@@ -104,16 +104,21 @@ def term_weights(index: SearchIndex, terms: DataFrame,
     postings, dfs = index.for_terms(terms)
     postings = postings.select("doc_key", "field", "term", "tf", "dl")
     small = has_at_most(terms, max_broadcast_rows)
+
+    def with_terms(found: DataFrame, by_term: DataFrame) -> DataFrame:
+        on = ["field", "term"]
+        return found.join(F.broadcast(by_term), on) if small else salted_join(found, by_term, on, "doc_key")
+
     # A fixed partition count: the matched postings are few bytes but fan out into many
     # contributions, so they must not be coalesced into a few tasks.
     n = target_partitions(postings.sparkSession)
-    matched = postings.join(F.broadcast(terms) if small else terms, ["field", "term"]).repartition(n, "doc_key")
+    matched = with_terms(postings, terms).repartition(n, "doc_key")
     if dfs is None:
         dfs = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     else:
         dfs = dfs.join(F.broadcast(terms) if small else terms, ["field", "term"])
     stats = dfs.join(F.broadcast(index.stats), "field")
-    weighted = matched.join(F.broadcast(stats) if small else stats, ["field", "term"])
+    weighted = with_terms(matched, stats)
     return weighted.select("doc_key", "field", "term",
                            _bm25_micros(F.col("tf"), F.col("dl"), F.col("df"), F.col("n_docs"),
                                         F.col("avgdl")).alias("w"))
