@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import food_names
 from larder.operators import index as ix
 from larder.operators import search as sx
 from larder.schemas import TEXT_FIELDS
@@ -141,6 +142,17 @@ def correct_groceries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.correct_groceries(_requests(spark, data_dir), read_table(spark, data_dir, "recipe_docs"))
 
 
+def ingredient_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The food in each ingredient line, without amounts and preparation."""
+    return food_names.ingredient_names(read_table(spark, data_dir, "recipe_docs"))
+
+
+def cookable_by_food(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose every food is on the request's grocery list, whatever amount or preparation they ask for."""
+    from larder.operators import pantry
+    return pantry.cookable_recipes(_requests(spark, data_dir), food_names.with_food_names(read_table(spark, data_dir, "recipe_docs")))
+
+
 def pantry_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request the document that uses most of its groceries, with a recipe card."""
     from larder.operators import pantry
