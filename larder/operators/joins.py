@@ -54,3 +54,18 @@ def join_bounded(large: DataFrame, small: DataFrame, on, how: str = "inner",
     if has_at_most(small, max_rows):
         return large.join(F.broadcast(small), on, how)
     return large.join(small, on, how)
+
+
+def join_counted(large: DataFrame, small: DataFrame, on: str, rows: str, parts: int = 1000) -> DataFrame:
+    """Inner join with ``small``, which has one row per key and tells in column ``rows`` how many rows of ``large`` have it.
+
+    Fewer than ``parts`` keys can each hold more than one in ``parts`` of all rows. These are
+    broadcast, so a key with a third of all rows is joined where its rows are; only the others
+    are shuffled. Both sides are read up to three times: pass stored ones.
+    """
+    total, most = small.agg(F.sum(rows), F.max(rows)).first()
+    if total is None or most * parts <= total:
+        return large.join(small.drop(rows), on)
+    hot = F.broadcast(small.where(F.col(rows) * parts > total).drop(rows))
+    rest = small.where(F.col(rows) * parts <= total).drop(rows)
+    return large.join(hot, on).unionByName(large.join(hot, on, "left_anti").join(rest, on))
