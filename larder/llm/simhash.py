@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.components import connected_components, spanning_links
 from larder.llm.gray_index import GrayIndex, gray_rank
+from larder.operators.joins import join_counted
 from larder.operators.layout import spread
 from larder.session import ensure_checkpoint_dir
 
@@ -116,13 +117,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = spread(docs.select("doc_id", "text")).select("doc_id", simhash(F.col("text"), shingle_words).alias("code")).checkpoint()
-    classes = marked.groupBy("code").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    classes = marked.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("docs")).checkpoint()
     roots = connected_components(link_fingerprints(classes.select("code"), max_bits))
-    rooted = classes.join(roots, F.col("code") == F.col("node"), "left").select(
-        "code", "first_id", F.coalesce("root", "code").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(lowest, "root").select(F.col("code").alias("_code"), "component_id")
-    return marked.join(named, F.col("code") == F.col("_code")).select("doc_id", F.col("code").alias("fingerprint"), "component_id")
+    # Only fingerprints with a neighbour have a name to look up.
+    linked = classes.join(roots, F.col("code") == F.col("node")).select("code", "first_id", "root").checkpoint()
+    groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("codes")).checkpoint()
+    renamed = join_counted(linked, groups, "root", "codes").select("code", "component_id")
+    named = classes.join(renamed, "code", "left").select(
+        "code", F.coalesce("component_id", "first_id").alias("component_id"), "docs").checkpoint()
+    return join_counted(marked, named, "code", "docs").select("doc_id", F.col("code").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

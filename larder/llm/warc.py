@@ -16,12 +16,14 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larder.operators.joins import join_bounded
+from larder.operators.joins import join_bounded, join_counted
+from larder.session import ensure_checkpoint_dir
 
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_URN = "urn:page:"
-RECORDS_PER_FILE = 10_000
+# Largest payload and records of a file, so that no archive holds over about 1 GB of payloads but for a single larger one.
+FILE_LIMITS = ((100_000, 10_000), (10_000_000, 100), (None, 1))
 BATCH_BYTES = 32 << 20
 
 
@@ -29,15 +31,20 @@ def payload(html: Column) -> Column:
     return F.coalesce(html, F.lit("")).cast("binary")
 
 
-def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """(page_id, digest, refers_to) of pages whose payload an original with a larger page_id has too.
+def page_headers(pages: DataFrame) -> DataFrame:
+    """page_id, digest (SHA-1 of the payload in hexadecimal) and bytes (of the payload) per row."""
+    return pages.select("page_id", F.sha1(payload(F.col("html"))).alias("digest"), F.octet_length(payload(F.col("html"))).alias("bytes"))
 
-    Payloads under ``least_bytes`` bytes are never revisits.
+
+def find_revisits(headers: DataFrame, least_bytes: int = 1000) -> DataFrame:
+    """(page_id, digest, refers_to) of ``headers`` whose payload an original with a larger page_id has too.
+
+    Payloads under ``least_bytes`` bytes are never revisits. ``headers`` is read several times: pass a stored table.
     """
-    headers = pages.select("page_id", F.sha1(payload(F.col("html"))).alias("digest"),
-                           F.octet_length(payload(F.col("html"))).alias("bytes")).where(F.col("bytes") >= least_bytes)
-    originals = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return headers.join(originals, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    long = headers.where(F.col("bytes") >= least_bytes).select("page_id", "digest")
+    originals = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = join_counted(long, originals.checkpoint(), "digest", "copies").where("page_id < refers_to")
+    return revisits.select("page_id", "digest", "refers_to").distinct()
 
 
 def record_text(page_id: Column, url: Column, html: Column, digest: Column, refers_to: Column, date: str) -> Column:
@@ -67,12 +74,20 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None
     an empty payload. Rows that repeat a page stay rows of their own, and null ids never revisit.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    ensure_checkpoint_dir(pages.sparkSession)
+    headers = page_headers(pages).checkpoint()
+    largest = headers.agg(F.max("bytes")).first()[0] or 0
     rows = pages.select("page_id", "url", "html", F.sha1(payload(F.col("html"))).alias("digest"))
     # At most 200,000 narrow rows are broadcast; beyond that the join shuffles.
-    decided = join_bounded(rows, find_revisits(pages, least_bytes), ["page_id", "digest"], "left", max_rows=200_000)
-    records = decided.select(record_text(*(F.col(c) for c in ("page_id", "url", "html", "digest", "refers_to")), date))
-    (records.write.option("lineSep", RECORD_END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    decided = join_bounded(rows, find_revisits(headers, least_bytes).checkpoint(), ["page_id", "digest"], "left", max_rows=200_000)
+    size, above = F.octet_length(payload(F.col("html"))), -1
+    for limit, records_per_file in FILE_LIMITS:
+        sized = decided.where(size > above) if limit is None else decided.where((size > above) & (size <= limit))
+        if above < largest:
+            records = sized.select(record_text(*(F.col(c) for c in ("page_id", "url", "html", "digest", "refers_to")), date))
+            (records.write.mode("error" if above < 0 else "append").option("lineSep", RECORD_END).option("compression", "gzip")
+             .option("maxRecordsPerFile", records_per_file).text(path))
+        above = limit
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

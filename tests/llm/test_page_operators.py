@@ -1,6 +1,8 @@
 """Pages, conversations and vectors against brute force, with odd rows."""
 
+import gzip
 import hashlib
+import io
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,6 +60,19 @@ def test_archives_keep_each_payload_once(spark):
     assert got[3].payload.decode() == long
 
 
+def test_long_pages_get_archives_of_few_records(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_LIMITS", ((10, 4), (2000, 2), (None, 1)))
+    sizes = [0] * 5 + [10, 11, 1999, 2000, 2001, 5000, 5000]
+    pages = spark.createDataFrame([(n, "u", chr(97 + n % 11) * size) for n, size in enumerate(sizes)], "page_id long, url string, html string")
+    path = work_dir(spark, "warc-test") + "/archives"
+    warc.write_archives(pages.coalesce(1), path)
+    assert sorted((r.page_id, r.payload_bytes) for r in warc.read_archives(spark, path).collect()) == list(enumerate(sizes))
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    held = [[int(head["warc-record-id"].strip("<>").rpartition(":")[2]) for head, _ in warc.parse_records(gzip.GzipFile(fileobj=io.BytesIO(f.content)))]
+            for f in files]
+    assert sorted(len(ids) for ids in held) == [1, 1, 1, 1, 2, 2, 4] and all(len(ids) == 1 for ids in held if max(ids) > 8)
+
+
 def vectors():
     draw = np.random.default_rng(8)
     base = draw.standard_normal((400, 16))
