@@ -5,7 +5,7 @@ HTTP session (a urllib opener) and records, per call, the status, body and error
 failure never fails the task: it becomes a row with a null status and the error text.
 Retries follow the usual policy: up to ``retries`` more attempts on connection errors
 and on statuses 429, 500, 502, 503 and 504, sleeping ``backoff * 2**(n-1)`` seconds
-before the n-th retry after the first. Credentials never reach logs or the error
+before the n-th retry after the first; the calls of a batch that failed share that wait. Credentials never reach logs or the error
 column: every occurrence of the key is masked.
 """
 
@@ -15,12 +15,15 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+# Open calls per task.
+CALLS_AT_ONCE = 16
 RESULT_SCHEMA = "run_id long, fetched_at timestamp, status int, body string, error string"
 
 # (url, timeout seconds) -> (status, body text); raises on connection errors.
@@ -53,30 +56,36 @@ def mask(text: str | None, secret: str | None) -> str | None:
     return text
 
 
+def _attempt(transport: Transport, url: str, timeout: float) -> tuple:
+    """((time, status, body, error), whether to try again) of one attempt."""
+    try:
+        status, body = transport(url, timeout)
+        error = None if 200 <= status < 300 else f"HTTP {status}"
+        return (pd.Timestamp.now(tz="UTC"), status, body, error), status in RETRY_STATUSES
+    except Exception as e:
+        return (pd.Timestamp.now(tz="UTC"), None, None, f"{type(e).__name__}: {e}"), True
+
+
+def fetch_all(transport: Transport, urls: list[str], timeout: float, retries: int, backoff: float, sleep=time.sleep) -> list[tuple]:
+    """(time, status, body, error) of each call, after retries. Calls that failed wait together, not one after the other."""
+    results, failed = [None] * len(urls), list(range(len(urls)))
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        for attempt in range(retries + 1):
+            if attempt > 1:
+                sleep(backoff * 2 ** (attempt - 1))
+            outcomes = list(pool.map(lambda i: _attempt(transport, urls[i], timeout), failed))
+            for i, (result, _) in zip(failed, outcomes):
+                results[i] = result
+            failed = [i for i, (_, again) in zip(failed, outcomes) if again]
+            if not failed:
+                break
+    return results
+
+
 def fetch_one(transport: Transport, url: str, timeout: float, retries: int, backoff: float,
               sleep=time.sleep) -> tuple:
     """(status, body, error) for one call, after retries."""
-    attempt = 0
-    while True:
-        try:
-            status, body = transport(url, timeout)
-            if status in RETRY_STATUSES and attempt < retries:
-                raise _Retry(f"status {status}")
-            if 200 <= status < 300:
-                return status, body, None
-            return status, body, f"HTTP {status}"
-        except _Retry:
-            pass
-        except Exception as e:
-            if attempt >= retries:
-                return None, None, f"{type(e).__name__}: {e}"
-        attempt += 1
-        if attempt > 1:
-            sleep(backoff * 2 ** (attempt - 1))
-
-
-class _Retry(Exception):
-    pass
+    return fetch_all(transport, [url], timeout, retries, backoff, sleep)[0][1:]
 
 
 def fetch_api(calls: DataFrame, base_url: str, api_key: str | None = None, transport: Transport | None = None,
@@ -86,11 +95,10 @@ def fetch_api(calls: DataFrame, base_url: str, api_key: str | None = None, trans
 
     def fetch_partition(batches):
         for pdf in batches:
-            rows = []
-            for run_id, n, tags in zip(pdf["run_id"], pdf["n_requested"], pdf["tags"]):
-                url = call_url(base_url, n, tags if isinstance(tags, str) else None, api_key)
-                status, body, error = fetch_one(send, url, timeout, retries, backoff)
-                rows.append((int(run_id), pd.Timestamp.now(tz="UTC"), status, mask(body, api_key), mask(error, api_key)))
+            urls = [call_url(base_url, n, tags if isinstance(tags, str) else None, api_key)
+                    for n, tags in zip(pdf["n_requested"], pdf["tags"])]
+            rows = [(int(run_id), at, status, mask(body, api_key), mask(error, api_key)) for run_id, (at, status, body, error)
+                    in zip(pdf["run_id"], fetch_all(send, urls, timeout, retries, backoff))]
             yield pd.DataFrame(rows, columns=["run_id", "fetched_at", "status", "body", "error"]).astype(
                 {"status": "Int32"})
 

@@ -124,6 +124,19 @@ def test_fetch_retries_and_masks_credentials(spark):
     assert len(rows) == 2 and all(r.status is None and secret not in r.error and "***" in r.error for r in rows)
 
 
+def test_failed_calls_share_their_waits():
+    # Made-up upstream behaviour: one call in three gets through.
+    def transport(url, timeout):
+        if url.endswith("0"):
+            return 200, url
+        raise OSError("no route")
+
+    waits = []
+    got = api.fetch_all(transport, [f"http://x/{i % 3}" for i in range(60)], 1, 3, 1, sleep=waits.append)
+    assert waits == [2, 4]
+    assert [(status, error) for _, status, _, error in got] == [(200, None), (None, "OSError: no route"), (None, "OSError: no route")] * 20
+
+
 def py_messages(data_dir):
     calls = pq.read_table(os.path.join(data_dir, "fetch_calls.parquet")).to_pylist()
     resp = {r["run_id"]: r for r in pq.read_table(os.path.join(data_dir, "api_responses.parquet")).to_pylist()}
