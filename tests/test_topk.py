@@ -1,5 +1,7 @@
 """The per-partition top-k gives exactly the ranking of all scores."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.operators import search as sx
@@ -143,3 +145,37 @@ def test_salted_fallback_equals_broadcast_path(spark, request, where):
     cols = ["request_id", "doc_key", "id", "n_matched", "missing", "card"]
     assert_same_rows(rows_of_spark(pantry.pantry_best_match(reqs, docs, **tiny), cols),
                      rows_of_spark(pantry.pantry_best_match(reqs, docs), cols))
+
+
+@pytest.mark.parametrize("k", [1, 4, None])
+@pytest.mark.parametrize("largest", [3, 2 ** 29])
+def test_blocks_equal_brute_force(k, largest, monkeypatch):
+    # Made-up weights: many ties, hits of weight 0 and sums beyond 32 bits, over several tiles.
+    monkeypatch.setattr(topk, "TILE_DOCS", 64)
+    rng = np.random.default_rng(5)
+    weights = np.where(rng.random((300, 40)) < np.linspace(0.01, 0.6, 40), rng.integers(largest == 3, 4, (300, 40)) * (largest // 3), -1)
+    times = np.where(rng.random((50, 40)) < 0.1, rng.integers(1, 4, (50, 40)), 0)
+    docs = pa.table({"terms": [np.flatnonzero(row >= 0) for row in weights], "weights": [row[row >= 0] for row in weights]})
+    asked = pa.table({"terms": [np.flatnonzero(row) for row in times], "times": [row[row > 0] for row in times]})
+    hits = (times > 0).astype(int) @ (weights >= 0).T.astype(int)
+    scores = times @ np.maximum(weights, 0).T
+    got = topk.score_block(docs, asked, k)
+    if k is None:
+        assert got.tolist() == (hits > 0).sum(1).tolist()
+        return
+    want = [(r, d, scores[r, d]) for r in range(50) for d in sorted(np.flatnonzero(hits[r]), key=lambda d: (-scores[r, d], d))[:k]]
+    assert list(zip(*(column.tolist() for column in got))) == want
+
+
+def test_search_collects_nothing(spark, monkeypatch):
+    from larder.operators import pantry
+    index, reqs = _made_up(spark)
+    monkeypatch.setattr(type(reqs), "toPandas", lambda self: pytest.fail("rows were collected"))
+    monkeypatch.setattr(topk, "CHUNK_REQUESTS", 2)
+    monkeypatch.setattr(topk, "SHARD_DOCS", 2)
+    assert {r.request_id for r in sx.search_top_k(index, reqs, k=2).collect()} == {1, 5, 6}
+    assert {r.request_id: r.n_hits for r in sx.count_matches(index, reqs).collect()} == {1: 3, 2: 0, 3: 0, 4: 0, 5: 2, 6: 2}
+    assert {r.request_id for r in sx.zero_result_requests(index, reqs).collect()} == {2, 3, 4}
+    assert {r.grocery for r in sx.unmatched_groceries(index, reqs).collect()} == {"eggs", ",", "", None}
+    best = {r.request_id: r.doc_key for r in pantry.pantry_best_match(reqs, index.docs).collect()}
+    assert best == {1: "00000:000000000001", 2: None, 3: None, 4: None, 5: None, 6: "00000:000000000001"}
