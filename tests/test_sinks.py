@@ -234,3 +234,21 @@ def test_a_batch_is_replaced_whole(spark, tmp_path):
     assert index.docs(spark).count() == 2 and index.postings(spark).count() == 2
     assert ingest((0, 1, '{"id": 3}')) == 1 and index.postings(spark).count() == 0
     assert ingest((0, 1, "oops")) == 0 and index.docs(spark).count() == 0 and read_lake(spark, lake).count() == 0
+
+
+def test_postings_of_a_common_term_are_split_over_files(spark, tmp_path):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in small}
+    docs = spark.range(0, 4000, 1, 8).selectExpr("string(id) doc_key", "int(id) id", "'salt' title", "array('salt') ingredients",
+                                                 "'salt' instructions", "'b' batch_id")
+    index = IndexStore(str(tmp_path / "index"))
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        index.write_all(docs)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = index.postings(spark)
+    assert stored.where("term = 'salt'").count() == stored.count() == 12000
+    assert len([f for f in (tmp_path / "index" / "recipe_postings.parquet").rglob("*.parquet") if f.is_file()]) > 2
