@@ -167,6 +167,13 @@ def test_blocks_equal_brute_force(k, largest, monkeypatch):
     assert list(zip(*(column.tolist() for column in got))) == want
 
 
+def test_matches_are_counted_without_scoring_pairs():
+    # Made-up documents: one term in every other one, one in a single one, and one in none.
+    docs = pa.table({"terms": pa.array([[7] * (row % 2) + [9] * (row == 640) for row in range(1001)], pa.list_(pa.int64()))})
+    asked = pa.table({"terms": pa.array([[7], [9], [7, 9], [8], [], None], pa.list_(pa.int64()))})
+    assert topk.count_block(docs, asked).tolist() == [500, 1, 501, 0, 0, 0]
+
+
 def test_search_collects_nothing(spark, monkeypatch):
     from larder.operators import pantry
     index, reqs = _made_up(spark)
