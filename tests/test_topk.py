@@ -186,3 +186,15 @@ def test_search_collects_nothing(spark, monkeypatch):
     assert {r.grocery for r in sx.unmatched_groceries(index, reqs).collect()} == {"eggs", ",", "", None}
     best = {r.request_id: r.doc_key for r in pantry.pantry_best_match(reqs, index.docs).collect()}
     assert best == {1: "00000:000000000001", 2: None, 3: None, 4: None, 5: None, 6: "00000:000000000001"}
+
+
+def test_all_pairs_are_found_in_parts(spark, monkeypatch):
+    index, reqs = _made_up(spark)
+    want = [rows_of_spark(sx.score_requests(index, reqs, vectorized=False))]
+    monkeypatch.setattr(type(reqs), "toPandas", lambda self: pytest.fail("rows were collected"))
+    for size in ("CHUNK_REQUESTS", "PAIR_DOCS", "PAIR_ROWS"):
+        monkeypatch.setattr(topk, size, 2)
+    found = [sx.score_requests(index, reqs)]
+    monkeypatch.undo()
+    for got, rows in zip(found, want):
+        assert_same_rows(rows_of_spark(got), rows)
