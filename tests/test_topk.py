@@ -189,13 +189,15 @@ def test_search_collects_nothing(spark, monkeypatch):
 
 
 def test_all_pairs_are_found_in_parts(spark, monkeypatch):
+    from larder.operators import pantry
     index, reqs = _made_up(spark)
     want = [rows_of_spark(sx.score_requests(index, reqs, vectorized=False)),
-            rows_of_spark(sx.match_field(index, reqs, vectorized=False))]
+            rows_of_spark(sx.match_field(index, reqs, vectorized=False)),
+            rows_of_spark(pantry.match_pantry(reqs, index.docs, vectorized=False))]
     monkeypatch.setattr(type(reqs), "toPandas", lambda self: pytest.fail("rows were collected"))
     for size in ("CHUNK_REQUESTS", "PAIR_DOCS", "PAIR_ROWS"):
         monkeypatch.setattr(topk, size, 2)
-    found = [sx.score_requests(index, reqs), sx.match_field(index, reqs)]
+    found = [sx.score_requests(index, reqs), sx.match_field(index, reqs), pantry.match_pantry(reqs, index.docs)]
     monkeypatch.undo()
     for got, rows in zip(found, want):
         assert_same_rows(rows_of_spark(got), rows)
